@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sportsframe.functions.literals import literal_map
+
 # The 32 canonical franchise codes, in the league's listing order.
 TEAM_CODES = [
     "AMB", "BRP", "CHB", "DUN", "EWK", "FAL", "GLR", "HBY", "IRV", "JUF", "KPT", "LOW",
@@ -38,10 +40,7 @@ _CITY_NAMES = [n.rsplit(" ", 1)[0] for n in TEAM_NAMES]
 
 
 def _literal_map(pairs: dict[str, object]) -> Column:
-    items: list[Column] = []
-    for k, v in pairs.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
+    return literal_map(pairs)
 
 
 def _code_pairs() -> dict[str, str]:

@@ -1,8 +1,10 @@
 """Categorical codes, indicators, scaling and imputation fitted on the data.
 
-Every fitted quantity (a vocabulary, a mean, a deviation, a median) is a
-small aggregate joined back to the rows; vocabularies are numbered with the
-distributed global ordering, never by collecting them.
+Every fitted quantity (a mean, a deviation, a median) is a small aggregate
+joined back to the rows.  Categorical vocabularies are fetched once when
+their size is checked to be small and applied as literal map lookups (the
+way ``StringIndexer`` works); larger ones are numbered with the distributed
+global ordering and joined back.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sportsframe.functions.literals import literal_map
 from sportsframe.operators.ordering import global_row_numbers
 
 
@@ -22,10 +25,47 @@ def sorted_vocabulary(df: DataFrame, column: str, code: str) -> DataFrame:
     return numbered.select("_value", (F.col("_n") - 1).cast("int").alias(code))
 
 
+def fit_sorted_vocabularies(
+    df: DataFrame, columns: Sequence[str], max_size: int = 10_000
+) -> dict[str, list] | None:
+    """Sorted distinct non-null values per column, fetched in one job.
+
+    Returns None when any vocabulary exceeds ``max_size``, in which case the
+    caller numbers values with the distributed ordering instead.
+    """
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_value"))
+        for c in columns
+    ]))).where(F.col("_value").isNotNull()).distinct()
+    sizes = pairs.groupBy("_col").count().collect()
+    if any(r["count"] > max_size for r in sizes):
+        return None
+    vocab: dict[str, list] = {c: [] for c in columns}
+    for r in pairs.collect():
+        vocab[r["_col"]].append(r["_value"])
+    return {c: sorted(v) for c, v in vocab.items()}
+
+
 def encode_sorted(
-    df: DataFrame, columns: Sequence[str], suffix: str = "_code", missing: int = -1
+    df: DataFrame, columns: Sequence[str], suffix: str = "_code", missing: int = -1,
+    max_literal: int = 10_000,
 ) -> DataFrame:
-    """Add ``<column>_code``: the value's position in sorted order of distinct values; null -> ``missing``."""
+    """Add ``<column>_code``: the value's position in sorted order of distinct values; null -> ``missing``.
+
+    Vocabularies of categorical columns are small: they are fitted in one
+    job and applied as literal map lookups inside the projection (no join).
+    A vocabulary above ``max_literal`` values is numbered with the
+    distributed global ordering and joined back instead.
+    """
+    vocabs = fit_sorted_vocabularies(df, columns, max_literal)
+    if vocabs is not None:
+        return df.withColumns({
+            f"{c}{suffix}": F.coalesce(
+                F.try_element_at(literal_map({v: i for i, v in enumerate(vocabs[c])}),
+                                 F.col(c).cast("string")),
+                F.lit(missing))
+            for c in columns
+        })
     out = df
     for c in columns:
         vocab = sorted_vocabulary(df, c, f"{c}{suffix}")
