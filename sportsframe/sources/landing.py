@@ -75,7 +75,10 @@ def _packed_versions(batch: DataFrame) -> DataFrame:
     pts = F.col("fantasy_points_ppr")
     row = F.struct(F.col("loaded_at").alias("_o0"), pts.isNotNull().alias("_o1"),
                    pts.alias("_o2"), *[F.col(c) for c in rest])
-    fp = F.xxhash64(*[F.col(c) for c in batch.columns])
+    # Null flags go into the fingerprint: the hash skips nulls, so without them two rows
+    # that differ only in which column is null would collide.
+    fp = F.xxhash64(*[F.col(c) for c in batch.columns],
+                    *[F.col(c).isNull() for c in batch.columns])
     return batch.groupBy(*PLAYER_KEY).agg(F.max(row).alias("row"),
                                           F.collect_set(fp).alias("fps"))
 
