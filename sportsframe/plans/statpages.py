@@ -124,8 +124,13 @@ def run_encode_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_classify_injuries(spark: SparkSession, root: str) -> DataFrame:
+    """Injury codes of grid cells (label mode) and of live descriptions (free-text mode)."""
     grid = run_extract_div_grid(spark, root)
-    return grid.select("page_id", "row_no", inj.injury_code("injury").alias("injury_code"))
+    labels = grid.select("page_id", "row_no", inj.injury_code("injury").alias("injury_code"))
+    live = run_extract_embedded_records(spark, root).select(
+        "page_id", F.col("rec_no").alias("row_no"),
+        inj.injury_code("description", free_text=True).alias("injury_code"))
+    return labels.unionByName(live)
 
 
 def live_status(records: DataFrame) -> DataFrame:
@@ -188,14 +193,16 @@ def kicker_weeks(pages: DataFrame, rosters: DataFrame) -> DataFrame:
         roster, (rows.season == roster.r_season) & (rows.player_name == roster.r_name), "left"
     )
     # Preference: a roster row at or before the week (latest first), else the earliest later row.
+    before = F.col("r_week") <= F.col("week")
     pref = F.struct(
-        (F.col("r_week") <= F.col("week")).alias("before"),
-        F.when(F.col("r_week") <= F.col("week"), F.col("r_week")).otherwise(-F.col("r_week")).alias("wk"),
+        F.coalesce(before, F.lit(False)).alias("before"),
+        F.when(before, F.col("r_week")).otherwise(-F.col("r_week")).alias("wk"),
         F.col("r_team").alias("team"),
     )
-    best = joined.groupBy("page_id", "row_no").agg(F.max(pref).alias("_r"))
-    out = rows.join(best, ["page_id", "row_no"], "left")
-    return out.select(
+    values = ["season", "week", "player_name", "page_team", "fg", "fga", "pct", "fpts"]
+    best = joined.groupBy("page_id", "row_no").agg(
+        F.max(pref).alias("_r"), *[F.first(c).alias(c) for c in values])
+    return best.select(
         "season", "week", "player_name",
         F.coalesce(F.col("_r.team"), F.col("page_team")).alias("team"),
         "fg", "fga", "pct", "fpts",
