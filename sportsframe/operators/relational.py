@@ -1,0 +1,97 @@
+"""Relational building blocks: column shaping, predicate filters, keyed joins, patches, exclusions.
+
+Joins here take right sides that the caller (or the function) first makes
+unique on the join key, so an enrichment keeps the left row count; null
+keys never match, which is Spark's equi-join rule.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def shape_columns(
+    df: DataFrame, drop: Sequence[str] = (), rename: Mapping[str, str] | None = None,
+    first: Sequence[str] = (), last: Sequence[str] = (),
+    constants: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Drop, rename, add constant columns, then order: ``first`` ..., the rest, ``last`` ..."""
+    out = df.drop(*drop)
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    if constants:
+        out = out.withColumns({c: F.lit(v) for c, v in constants.items()})
+    middle = [c for c in out.columns if c not in first and c not in last]
+    return out.select(*first, *middle, *last)
+
+
+def filter_rows(
+    df: DataFrame, equals: Mapping[str, object] | None = None,
+    one_of: Mapping[str, Sequence[object]] | None = None, positive: Sequence[str] = (),
+) -> DataFrame:
+    """Rows passing every equality, IN-list and ``> 0`` test (a conjunction pushed to the scan)."""
+    cond: Column = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & (F.col(c) == F.lit(v))
+    for c, vs in (one_of or {}).items():
+        cond = cond & F.col(c).isin(list(vs))
+    for c in positive:
+        cond = cond & (F.col(c) > 0)
+    return df.where(cond)
+
+
+def unique_on(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    """One row per key: the greatest by ``order`` then by the remaining columns."""
+    rest = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def enrich(
+    left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join ``right`` on keys whose names may differ; ``right`` is made unique on its keys first."""
+    r = unique_on(right, right_on).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(right_on)],
+        *[c for c in right.columns if c not in right_on],
+    )
+    cond = None
+    for i, k in enumerate(left_on):
+        term = left[k] == r[f"_k{i}"]
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"_k{i}" for i in range(len(right_on))])
+
+
+def join_required(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on shared key names: rows without a partner drop out."""
+    return left.join(right, list(keys), "inner")
+
+
+def patch_rows(
+    df: DataFrame, patches: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Overwrite ``columns`` on rows whose key appears in ``patches`` (a null patch keeps the value)."""
+    p = unique_on(patches.select(*keys, *columns), keys).select(
+        *keys, *[F.col(c).alias(f"_p_{c}") for c in columns])
+    out = df.join(p, list(keys), "left")
+    return out.withColumns({c: F.coalesce(F.col(f"_p_{c}"), F.col(c)) for c in columns}).drop(
+        *[f"_p_{c}" for c in columns]).select(*df.columns)
+
+
+def exclude_rows(df: DataFrame, rejects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove rows whose key is listed in ``rejects`` (an anti-join on keys, not row positions)."""
+    return df.join(rejects.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def align_features(
+    train: DataFrame, test: DataFrame, exclude: Sequence[str] = ()
+) -> list[str]:
+    """Numeric feature columns present in both tables, in the test table's order."""
+    numeric = {"double", "float", "int", "bigint", "smallint", "tinyint"}
+    have = {c for c, t in train.dtypes if t in numeric}
+    return [c for c, t in test.dtypes if t in numeric and c in have and c not in exclude]

@@ -107,31 +107,57 @@ def player_weeks_view(state: DataFrame) -> DataFrame:
                         F.size("fps").cast("long").alias("versions"))
 
 
-class PlayerWeekTable:
-    """A stored, keyed player-week table updated by merges.
-
-    Each merge writes a complete new version folder; readers take the
-    newest version that finished (it has a ``_SUCCESS`` marker), so a merge
-    that stops midway is invisible and simply redone.
+class SeasonVersionedTable:
+    """A stored table kept as versions of its season partitions.
+
+    A merge reads only the seasons its batch touches, merges them and writes
+    those seasons as a new version folder (``v<n>/season_part=<season>``); the
+    table is, per season, the newest finished version (one with a
+    ``_SUCCESS`` marker) that holds it.  A merge that stops midway leaves no
+    marker and is invisible, so rerunning it is safe; untouched seasons are
+    never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, season_col: str = "season"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.season_col = season_col
 
     def _versions(self) -> list[str]:
         names = [n for n in _list_dirs(self.spark, self.path) if n.startswith("v")]
         return [n for n in names if _exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
 
-    def state(self) -> DataFrame | None:
+    def _latest_parts(self) -> dict[str, str]:
+        latest: dict[str, str] = {}
+        for v in self._versions():
+            for part in _list_dirs(self.spark, f"{self.path}/{v}"):
+                if part.startswith("season_part="):
+                    latest[part.split("=", 1)[1]] = f"{self.path}/{v}/{part}"
+        return latest
+
+    def state(self, seasons: list | None = None) -> DataFrame | None:
+        parts = self._latest_parts()
+        keys = parts if seasons is None else {str(x) for x in seasons} & set(parts)
+        paths = [parts[k] for k in sorted(keys)]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def write_version(self, merged: DataFrame) -> None:
         done = self._versions()
-        return self.spark.read.parquet(f"{self.path}/{done[-1]}") if done else None
+        nxt = int(done[-1][1:]) + 1 if done else 1
+        (merged.withColumn("season_part", F.col(self.season_col)).write.mode("overwrite")
+         .partitionBy("season_part").parquet(f"{self.path}/v{nxt:08d}"))
+
+    def touched(self, batch: DataFrame) -> list:
+        """Seasons present in a batch (a handful of values, fetched once)."""
+        return [r[0] for r in batch.select(self.season_col).distinct().collect()]
+
+
+class PlayerWeekTable(SeasonVersionedTable):
+    """The stored, keyed player-week table updated by merges of feed batches."""
 
     def merge(self, batch: DataFrame) -> None:
-        done = self._versions()
-        nxt = int(done[-1][1:]) + 1 if done else 1
-        merged = merge_player_weeks(self.state(), batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}")
+        current = self.state(self.touched(batch))
+        self.write_version(merge_player_weeks(current, batch))
 
     def table(self) -> DataFrame:
         st = self.state()

@@ -50,31 +50,17 @@ def stream_player_weeks(
                                 "loaded_at")
 
 
-class PageTable:
-    """Latest fetch per url with its validity flag, merged batch by batch (versions as folders)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _done(self) -> list[str]:
-        names = [n for n in landing._list_dirs(self.spark, self.path) if n.startswith("v")]
-        return [n for n in names if landing._exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
-
-    def state(self) -> DataFrame | None:
-        done = self._done()
-        return self.spark.read.parquet(f"{self.path}/{done[-1]}") if done else None
+class PageTable(landing.SeasonVersionedTable):
+    """Latest fetch per url with its validity flag, merged batch by batch per page season."""
 
     def merge(self, batch: DataFrame) -> None:
         fresh = landing.landed_pages(batch)
-        st = self.state()
+        st = self.state(self.touched(batch))
         both = fresh if st is None else st.unionByName(fresh)
         rest = [c for c in both.columns if c not in ("url", "fetched_at", "page_id")]
         best = both.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", *rest)).alias("_b"))
         out = best.select("url", *[F.col(f"_b.{c}").alias(c) for c in both.columns if c != "url"])
-        done = self._done()
-        nxt = int(done[-1][1:]) + 1 if done else 1
-        out.write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}")
+        self.write_version(out)
 
 
 def stream_stat_pages(

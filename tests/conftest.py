@@ -1,23 +1,15 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB comparer."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from sportsframe.session import apply_recommended_conf
 
-PROJECT_TABLES = [
-    "player_stats", "rosters", "depth_charts", "schedules", "line_ranks", "stat_pages",
-    "cbb_teams", "cbb_games", "cbb_seeds", "seed_slots", "scoreboard", "race_entries",
-    "documents",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -25,7 +17,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="sportsframe-tests-")
+    work = tempfile.mkdtemp(prefix="run-tests-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("sportsframe-tests")
@@ -54,36 +46,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duck_rows(root: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    for t in PROJECT_TABLES:
-        path = f"{root}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, duck: list[tuple], columns: list[str] | None = None):
-    cols = columns or spark_df.columns
-    got = normalize([tuple(r) for r in spark_df.select(*cols).collect()])
-    want = normalize(duck)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

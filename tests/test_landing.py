@@ -6,8 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sportsframe.plans import forecast, players
-from sportsframe.sources import landing, pages
+from sportsframe.plans import players
+from sportsframe.sources import files, landing, pages
 from sportsframe.sources.tables import SCHEMAS, read_table
 from sportsframe.streaming import feeds
 
@@ -121,7 +121,7 @@ def test_csv_round_trip_exact(spark):
               "predicted double")
     df = spark.createDataFrame(rows, schema)
     path = scratch() + "/csv"
-    forecast.write_csv(df, path)
+    files.write_csv(df, path)
     back = spark.read.schema(schema).option("header", True).csv(path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
     header = [open(f"{path}/{f}").readline().strip() for f in os.listdir(path)

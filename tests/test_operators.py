@@ -270,3 +270,32 @@ def test_network_matches_numpy(spark):
         h = 1 / (1 + np.exp(-(h @ w.T + b)))
     for i in range(20):
         assert got[i] == pytest.approx(h[i, 0], rel=1e-9)
+
+
+def test_relational_helpers(spark, tmp_path):
+    from sportsframe.operators import relational as rel
+    from sportsframe.sources.files import scan_seasons, write_by_season
+
+    df = spark.createDataFrame([(1, "a", 2020, 5.0), (2, "b", 2021, -1.0), (3, None, 2021, 2.0)],
+                               "id int, name string, season int, x double")
+    shaped = rel.shape_columns(df, drop=["x"], rename={"name": "player"}, first=["season"],
+                               constants={"src": "feed"})
+    assert shaped.columns == ["season", "id", "player", "src"]
+    assert rel.filter_rows(df, one_of={"season": [2021]}, positive=["x"]).count() == 1
+    right = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "nm string, v int")
+    joined = rel.enrich(df, right, ["name"], ["nm"]).orderBy("id")
+    assert [r.v for r in joined.collect()] == [2, None, None]
+    patches = spark.createDataFrame([(2, 9.0)], "id int, x double")
+    assert [r.x for r in rel.patch_rows(df, patches, ["id"], ["x"]).orderBy("id").collect()] == \
+        [5.0, 9.0, 2.0]
+    rejects = spark.createDataFrame([(1,), (3,)], "id int")
+    assert [r.id for r in rel.exclude_rows(df, rejects, ["id"]).collect()] == [2]
+    assert rel.join_required(df, spark.createDataFrame([(2,)], "id int"), ["id"]).count() == 1
+    other = spark.createDataFrame([(1.0, 2.0, "z")], "x double, y double, s string")
+    assert rel.align_features(df, other) == ["x"]
+    path = str(tmp_path / "by_season")
+    write_by_season(df, path)
+    picked = scan_seasons(spark, path, [2021])
+    assert picked.count() == 2
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, duck_rows
+from duckcheck import assert_same_rows, duck_rows
 
 from sportsframe.plans import players, sql_text
 
