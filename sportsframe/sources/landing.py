@@ -1,10 +1,11 @@
 """Landing feeds into stored tables: validation with quarantine, keyed merges, stage checkpoints.
 
 All writes go below folders the caller names (normally under the shared
-``spark.checkpoint.dir``).  Writes are job-atomic: Spark's file commit
-protocol publishes a job's files only when the job commits, and partitioned
-overwrites replace just the partitions written, so a run that stops midway
-leaves the previous table intact and a rerun converges to the same result.
+``spark.checkpoint.dir``) and always into a fresh numbered folder; nothing
+already written is replaced or removed.  Spark's file commit protocol marks
+a finished write with ``_SUCCESS``; readers only take finished versions, so
+a run that stops midway leaves the previous table intact and a rerun
+converges to the same result.
 """
 
 from __future__ import annotations
@@ -34,6 +35,22 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def _next_number(spark: SparkSession, path: str, prefix: str) -> int:
+    """One past the highest numbered folder ``<prefix><n>`` below ``path``, finished or not.
+
+    New versions always go to a fresh folder, so nothing already written is
+    ever replaced or removed; a stopped attempt's folder simply stays unused.
+    """
+    nums = [int(n[len(prefix):]) for n in _list_dirs(spark, path)
+            if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return max(nums, default=0) + 1
+
+
+def _finished(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    names = [n for n in _list_dirs(spark, path) if n.startswith(prefix)]
+    return [n for n in names if _exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
 # ------------------------------------------------------------------ weekly player feed
 
 def player_row_problem(df: DataFrame) -> Column:
@@ -50,10 +67,12 @@ def player_row_problem(df: DataFrame) -> Column:
 
 
 def land_player_stats(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid feed rows partitioned by season and invalid ones with a reason.
+    """Land valid feed rows by season and quarantine invalid ones with a reason.
 
-    Partitions are overwritten dynamically, so rerunning the job replaces
-    exactly the seasons it writes.  Returns the landed table read back.
+    Each run writes a new version of the seasons it lands (see
+    ``SeasonVersionedTable``) and a new quarantine folder; a run that stops
+    midway leaves no finished version, so the table never shows a partial
+    season.  Returns the landed table (latest version of every season).
     """
     spark = raw.sparkSession
     checked = raw.withColumn("_problem", player_row_problem(raw))
@@ -61,10 +80,10 @@ def land_player_stats(raw: DataFrame, table_path: str, quarantine_path: str) ->
         "team": canonical_team("recent_team"), "opponent": canonical_team("opponent_team"),
     })
     bad = checked.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(table_path))
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path)
+    table = SeasonVersionedTable(spark, table_path)
+    table.write_version(valid)
+    bad.write.parquet(f"{quarantine_path}/q{_next_number(spark, quarantine_path, 'q'):08d}")
+    return table.state()
 
 
 # ------------------------------------------------------------------ keyed merge of corrections
@@ -124,8 +143,7 @@ class SeasonVersionedTable:
         self.season_col = season_col
 
     def _versions(self) -> list[str]:
-        names = [n for n in _list_dirs(self.spark, self.path) if n.startswith("v")]
-        return [n for n in names if _exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
+        return _finished(self.spark, self.path, "v")
 
     def _latest_parts(self) -> dict[str, str]:
         latest: dict[str, str] = {}
@@ -142,9 +160,8 @@ class SeasonVersionedTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     def write_version(self, merged: DataFrame) -> None:
-        done = self._versions()
-        nxt = int(done[-1][1:]) + 1 if done else 1
-        (merged.withColumn("season_part", F.col(self.season_col)).write.mode("overwrite")
+        nxt = _next_number(self.spark, self.path, "v")
+        (merged.withColumn("season_part", F.col(self.season_col)).write
          .partitionBy("season_part").parquet(f"{self.path}/v{nxt:08d}"))
 
     def touched(self, batch: DataFrame) -> list:
@@ -186,27 +203,26 @@ def land_stat_pages(pages: DataFrame, path: str) -> DataFrame:
     the same table.
     """
     spark = pages.sparkSession
-    runs = [n for n in _list_dirs(spark, f"{path}/processed")
-            if _exists(spark, f"{path}/processed/{n}/_SUCCESS")]
+    runs = _finished(spark, f"{path}/processed", "r")
     todo = pages
     if runs:
         seen = spark.read.parquet(*[f"{path}/processed/{n}" for n in runs])
         todo = pages.join(seen, "page_id", "left_anti")
     fresh = landed_pages(todo)
-    tables = [n for n in _list_dirs(spark, f"{path}/table")
-              if _exists(spark, f"{path}/table/{n}/_SUCCESS")]
+    tables = _finished(spark, f"{path}/table", "v")
     merged = fresh
     if tables:
         merged = spark.read.parquet(f"{path}/table/{tables[-1]}").unionByName(fresh)
-    nxt = len(tables) + 1
+    nxt = max(_next_number(spark, f"{path}/table", "v"),
+              _next_number(spark, f"{path}/processed", "r"))
     best = merged.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", *[
         c for c in merged.columns if c not in ("url", "fetched_at", "page_id")])).alias("_b"))
     out = best.select("url", *[F.col(f"_b.{c}").alias(c) for c in merged.columns if c != "url"])
-    out.write.mode("overwrite").parquet(f"{path}/table/v{nxt:08d}")
-    todo.select("page_id").write.mode("overwrite").parquet(f"{path}/processed/r{nxt:08d}")
+    out.write.parquet(f"{path}/table/v{nxt:08d}")
+    todo.select("page_id").write.parquet(f"{path}/processed/r{nxt:08d}")
     table = spark.read.parquet(f"{path}/table/v{nxt:08d}")
     (table.where(~F.col("valid")).groupBy("kind").agg(F.count(F.lit(1)).alias("invalid_pages"))
-     .write.mode("overwrite").parquet(f"{path}/quarantine"))
+     .write.parquet(f"{path}/quarantine/q{nxt:08d}"))
     return table.select("url", "page_id", "kind", "season", "week", "season_type", "fetched_at",
                         "valid")
 
@@ -214,12 +230,13 @@ def land_stat_pages(pages: DataFrame, path: str) -> DataFrame:
 # ------------------------------------------------------------------ stage checkpoints
 
 def checkpoint_stage(df: DataFrame, path: str, partition_by: str = "season") -> DataFrame:
-    """Write a stage partitioned by ``partition_by`` and read it back with its schema.
+    """Save a stage by ``partition_by`` and read it back with its own schema.
 
-    The overwrite is dynamic: only the partitions present in ``df`` are
-    replaced.  Reading with the stage's own schema keeps every type.
+    A rerun writes a new version of just the partitions in ``df``; reading
+    takes each partition's newest finished version, so rewritten partitions
+    replace the old ones and the others stay as they were.  Nothing is deleted.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        partition_by).parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    table = SeasonVersionedTable(df.sparkSession, path, partition_by)
+    table.write_version(df)
+    back = table.state()
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema])

@@ -27,12 +27,12 @@ def test_land_player_stats_quarantines_invalid(spark, odd):
     bad_team = raw.limit(2).withColumn("recent_team", F.lit("XXX"))
     feed = raw.unionByName(bad_week).unionByName(bad_team)
     out = landing.land_player_stats(feed, f"{base}/t", f"{base}/q")
-    q = spark.read.parquet(f"{base}/q")
+    q = spark.read.parquet(f"{base}/q/q00000001")
     landed = out.count()
     assert landed + q.count() == feed.count()
     reasons = {r.reason for r in q.select("reason").distinct().collect()}
     assert {"week out of range", "unknown team"} <= reasons
-    assert spark.read.parquet(f"{base}/t").where(F.col("team").isNull()).count() == 0
+    assert out.where(F.col("team").isNull()).count() == 0
     # A rerun over the same feed leaves the same table.
     again = landing.land_player_stats(feed, f"{base}/t", f"{base}/q")
     assert again.count() == landed
