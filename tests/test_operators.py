@@ -299,3 +299,47 @@ def test_relational_helpers(spark, tmp_path):
     assert picked.count() == 2
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan
+
+
+def test_carry_prior_season_tiers(spark):
+    from sportsframe.plans.statpages import carry_prior_season
+
+    rows = [
+        # season, week, coach, team, measure
+        (2020, 1, "stays", "AAA", 5), (2021, 1, "stays", "AAA", 0),
+        (2020, 1, "moves", "BBB", 7), (2020, 1, "moves", "CCC", 8), (2021, 1, "moves", "DDD", 0),
+        (2021, 1, "new", "EEE", 0),
+        (2019, 1, "gap", "FFF", 9), (2021, 1, "gap", "FFF", 0),
+    ]
+    df = spark.createDataFrame(rows, "season int, week int, coach string, team string, w int")
+    out = carry_prior_season(df, ["season", "week", "coach", "team"], ["season", "week", "coach"],
+                             "team", ["w"]).where("season = 2021")
+    got = {r.coach: (r.w, r.same_team) for r in out.collect()}
+    assert got == {"stays": (5, 1), "moves": (7, 0), "new": (0, 0), "gap": (0, 0)}
+
+
+def test_kicker_team_from_roster(spark):
+    import datetime as dt
+
+    from sportsframe.plans.statpages import kicker_weeks
+
+    # Made-up kicker page for the test.
+    html = ("<table><thead><tr><th>Rank</th><th>Player</th><th>FG</th><th>FGA</th><th>PCT</th>"
+            "<th>FPTS</th></tr></thead><tbody>"
+            "<tr><td>1</td><td>Ann Lee-Ray Jr. (BRP)</td><td>2</td><td>3</td><td>66.7</td>"
+            "<td>9</td></tr><tr><td>2</td><td>Bo Kay (kpo)</td><td>0</td><td>0</td><td>-</td>"
+            "<td>0</td></tr></tbody></table>")
+    ts = dt.datetime(2020, 10, 1)
+    pages = spark.createDataFrame(
+        [(1, "kicker", "u1", 2020, 5, "REG", ts, html),
+         (2, "kicker", "u1", 2020, 5, "REG", ts - dt.timedelta(days=1), "<html>old</html>")],
+        "page_id long, kind string, url string, season int, week int, season_type string, "
+        "fetched_at timestamp_ntz, html string")
+    rosters = spark.createDataFrame(
+        [(2020, "AMB", "Ann Lee-Ray Jr.", "K", 30.0, 1, 1, "x"),
+         (2020, "CHB", "Ann Lee-Ray Jr.", "K", 30.0, 6, 1, "x")],
+        "season int, team string, player_name string, position string, age double, week int, "
+        "jersey_number int, player_id string")
+    got = {r.player_name: (r.team, r.fg, r.fga, r.pct, r.fpts)
+           for r in kicker_weeks(pages, rosters).collect()}
+    assert got == {"Ann Lee-Ray Jr.": ("AMB", 2, 3, 66.7, 9), "Bo Kay": ("KPT", 0, 0, None, 0)}
