@@ -27,13 +27,14 @@ def replace_cells(
     ``count_as`` adds the number of cells changed in each row.
     """
     hits = {c: F.col(c).isin(list(to_null)) for c in columns}
-    out = df.withColumns(
-        {c: F.when(hits[c], F.lit(None).cast("string")).otherwise(F.col(c)) for c in columns}
-    )
+    out = df
     if count_as:
+        # Counted on the original cells, before they are replaced.
         n = sum((F.coalesce(h, F.lit(False)).cast("int") for h in hits.values()), F.lit(0))
         out = out.withColumn(count_as, n)
-    return out
+    return out.withColumns(
+        {c: F.when(hits[c], F.lit(None).cast("string")).otherwise(F.col(c)) for c in columns}
+    )
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str], default: float = 0.0) -> DataFrame:
