@@ -24,6 +24,7 @@ CONTEXT_COLUMNS = ["coach", "same_team", "tot_fds", "rush_fds", "pass_fds", "pen
                    "div_game", "roof_code", "surface_code", "temp", "wind"]
 KEY = ["player_id", "season", "week"]
 CATEGORICAL = ["team", "opponent", "position_group"]
+MAX_LEVELS = 1_000
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -119,13 +120,18 @@ def model_matrix(table: DataFrame, levels: dict[str, list[str]] | None = None) -
     """One-hot categories, pass-through keys/split/points, z-scores fitted on train rows per position.
 
     ``levels`` are the category vocabularies; by default they are the levels
-    seen in the table (a bounded set, fetched once).
+    seen in the table (teams and positions), fetched once after checking that
+    each holds at most ``MAX_LEVELS`` values: one indicator column per level
+    only makes sense for a bounded vocabulary.
     """
     t = with_split(table)
     if levels is None:
         levels = {}
         for c in CATEGORICAL:
-            vals = [r[0] for r in t.select(c).where(F.col(c).isNotNull()).distinct().collect()]
+            distinct = t.select(c).where(F.col(c).isNotNull()).distinct()
+            vals = [r[0] for r in distinct.limit(MAX_LEVELS + 1).collect()]
+            if len(vals) > MAX_LEVELS:
+                raise ValueError(f"{c} has more than {MAX_LEVELS} levels; pass levels explicitly")
             levels[c] = sorted(vals)
     numeric = [
         f.name for f in t.schema.fields

@@ -46,6 +46,18 @@ def test_fill_next_rank(spark):
     assert col(out, "depth") == [1, 2, 3, 3, 1, 1]
 
 
+def test_fill_next_rank_null_keys_and_repeats(spark):
+    df = spark.createDataFrame(
+        [(None, 1, 3), (None, 2, None), (None, 2, None), ("t", 1, 5), ("t", 1, 5), ("t", 2, None),
+         ("", 1, None)],
+        "g string, i int, depth int")
+    out = windows.fill_next_rank(df, "depth", ["g"])
+    assert out.columns == ["g", "i", "depth"]
+    got = sorted(("~" if r.g is None else r.g, r.i, r.depth) for r in out.collect())
+    assert got == [("", 1, 1), ("t", 1, 5), ("t", 1, 5), ("t", 2, 6),
+                   ("~", 1, 3), ("~", 2, 4), ("~", 2, 4)]
+
+
 def test_latest_rows_ties_and_versions(spark):
     df = spark.createDataFrame(
         [("a", 1, 5.0), ("a", 2, None), ("a", 2, 3.0), ("a", 2, 3.0), ("b", 1, None)],
