@@ -2,12 +2,13 @@
 -- from the remark, with last season's record of the same coach and week: the row with the same
 -- team, else the row with the lowest team, else zeros; same_team = 1 only for the first.
 WITH codes(raw, code) AS (VALUES ('AMB', 'AMB'), ('BRP', 'BRP'), ('CHB', 'CHB'), ('DUN', 'DUN'),
-    ('EWK', 'EWK'), ('FAL', 'FAL'), ('GLR', 'GLR'), ('HBY', 'HBY'), ('IRV', 'IRV'), ('JUF',
-    'JUF'), ('KPT', 'KPT'), ('LOW', 'LOW'), ('MIL', 'MIL'), ('NTH', 'NTH'), ('OAK', 'OAK'),
-    ('PNC', 'PNC'), ('QHL', 'QHL'), ('RDW', 'RDW'), ('STB', 'STB'), ('THB', 'THB'), ('UPV',
-    'UPV'), ('WMR', 'WMR'), ('YAR', 'YAR'), ('ZPC', 'ZPC'), ('ASH', 'ASH'), ('BLK', 'BLK'),
-    ('CRH', 'CRH'), ('DRF', 'DRF'), ('EMB', 'EMB'), ('FOX', 'FOX'), ('GRY', 'GRY'), ('HGM',
-    'HGM'), ('DRW', 'DRF'), ('HB', 'HBY'), ('JF', 'JUF'), ('KPO', 'KPT')),
+    ('EWK', 'EWK'), ('FAL', 'FAL'), ('GLR', 'GLR'), ('HBY', 'HBY'), ('IRV', 'IRV'),
+    ('JUF', 'JUF'), ('KPT', 'KPT'), ('LOW', 'LOW'), ('MIL', 'MIL'), ('NTH', 'NTH'),
+    ('OAK', 'OAK'), ('PNC', 'PNC'), ('QHL', 'QHL'), ('RDW', 'RDW'), ('STB', 'STB'),
+    ('THB', 'THB'), ('UPV', 'UPV'), ('WMR', 'WMR'), ('YAR', 'YAR'), ('ZPC', 'ZPC'),
+    ('ASH', 'ASH'), ('BLK', 'BLK'), ('CRH', 'CRH'), ('DRF', 'DRF'), ('EMB', 'EMB'),
+    ('FOX', 'FOX'), ('GRY', 'GRY'), ('HGM', 'HGM'), ('DRW', 'DRF'), ('HB', 'HBY'),
+    ('JF', 'JUF'), ('KPO', 'KPT')),
 latest AS (
     SELECT * FROM stat_pages WHERE kind = 'coach'
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
