@@ -313,8 +313,13 @@ def carry_prior_season(
         F.struct(*measures).alias("_m"),
     )
     tier1 = prev.groupBy(*keys).agg(F.min("_m").alias("_t1"))
-    tier2 = prev.groupBy(*fallback).agg(
-        F.min(F.struct(F.col(order).alias("_o"), F.col("_m").alias("_m"))).alias("_t2")
+    # With the full key = fallback + order, the lowest (order, measures) of a fallback group is
+    # the lowest (order, tier-one row) over its tier-one rows, so tier two is an aggregate of
+    # the small tier-one table instead of a second pass over the rows.
+    source, measures_col = (
+        (tier1, "_t1") if set(keys) == set(fallback) | {order} else (prev, "_m"))
+    tier2 = source.groupBy(*fallback).agg(
+        F.min(F.struct(F.col(order).alias("_o"), F.col(measures_col).alias("_m"))).alias("_t2")
     )
     base = rows.drop(*measures)
     out = base.join(tier1, keys, "left").join(tier2, fallback, "left")
