@@ -330,6 +330,44 @@ def test_carry_prior_season_tiers(spark):
     assert got == {"stays": (5, 1), "moves": (7, 0), "new": (0, 0), "gap": (0, 0)}
 
 
+def test_carry_prior_season_matches_brute_force(spark):
+    from sportsframe.plans.statpages import carry_prior_season
+
+    # Repeated keys with different measures, a null team, a null measure and exact repeats.
+    rows = [
+        (2020, 1, "a", "BBB", 3, 1), (2020, 1, "a", "BBB", 2, 9), (2020, 1, "a", "CCC", 1, 1),
+        (2020, 1, "a", None, 4, 4), (2021, 1, "a", "BBB", 0, 0), (2021, 1, "a", "DDD", 0, 0),
+        (2020, 2, "b", "CCC", None, 5), (2020, 2, "b", "CCC", 6, 1), (2021, 2, "b", "EEE", 0, 0),
+        (2020, 3, "c", "AAA", 1, 1), (2020, 3, "c", "AAA", 1, 1), (2021, 3, "c", "AAA", 0, 0),
+        (2021, 3, "c", None, 0, 0),
+    ]
+    df = spark.createDataFrame(rows, "season int, week int, coach string, team string, w int, l int")
+    out = carry_prior_season(df, ["season", "week", "coach", "team"], ["season", "week", "coach"],
+                             "team", ["w", "l"])
+    got = sorted((r.season, r.week, r.coach, r.team or "", r.w, r.l, r.same_team)
+                 for r in out.collect())
+
+    def key_min(items, key):
+        # Ascending order with nulls first, field by field, as the carry orders rows.
+        return min(items, key=lambda t: tuple((v is not None, v if v is not None else 0)
+                                              for v in key(t)))
+
+    want = []
+    for s, wk, c, t, _, _ in rows:
+        prev = [r for r in rows if r[0] == s - 1 and r[1] == wk and r[2] == c]
+        same = [r for r in prev if t is not None and r[3] == t]
+        if same:
+            m, flag = key_min(same, lambda r: (r[4], r[5])), 1
+        elif prev:
+            m, flag = key_min(prev, lambda r: (r[3], r[4], r[5])), 0
+        else:
+            m, flag = None, 0
+        w, l_ = (0, 0) if m is None else (m[4] if m[4] is not None else 0,
+                                          m[5] if m[5] is not None else 0)
+        want.append((s, wk, c, t or "", w, l_, flag))
+    assert got == sorted(want)
+
+
 def test_kicker_team_from_roster(spark):
     import datetime as dt
 
