@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sportsframe.operators.encode import one_hot, standardize
+from sportsframe.operators.encode import fit_sorted_vocabularies, one_hot, standardize
 from sportsframe.plans import players, rosters, schedules, statpages
 from sportsframe.sources.tables import read_table
 
@@ -126,13 +126,11 @@ def model_matrix(table: DataFrame, levels: dict[str, list[str]] | None = None) -
     """
     t = with_split(table)
     if levels is None:
-        levels = {}
-        for c in CATEGORICAL:
-            distinct = t.select(c).where(F.col(c).isNotNull()).distinct()
-            vals = [r[0] for r in distinct.limit(MAX_LEVELS + 1).collect()]
-            if len(vals) > MAX_LEVELS:
-                raise ValueError(f"{c} has more than {MAX_LEVELS} levels; pass levels explicitly")
-            levels[c] = sorted(vals)
+        # One pass counts every column's distinct levels, a second fetches them.
+        levels = fit_sorted_vocabularies(t, CATEGORICAL, MAX_LEVELS)
+        if levels is None:
+            raise ValueError(
+                f"a category of {CATEGORICAL} has more than {MAX_LEVELS} levels; pass levels")
     numeric = [
         f.name for f in t.schema.fields
         if isinstance(f.dataType, T.NumericType) and f.name not in ("season", "week", "points")
