@@ -56,6 +56,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = rows.withColumn("recipe", F.transform("chunks", verified)).drop("chunks")
     groups = rows.groupBy("recipe").agg(
         F.max(F.struct("doc_id", "row_no")).alias("keep"), F.count("*").alias("group_size"))
+    # From files, both sides of the join can be split where one text is very frequent.
+    groups = stage(groups, "chunk-groups")
     return rows.join(groups, "recipe").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row_no") == F.col("keep.row_no")).alias("kept"), "text_sha256")
