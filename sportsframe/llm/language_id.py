@@ -139,7 +139,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
             words: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(frame["lang"], frame["text"]):
                 words[lang].update(find_words(text))
-            for lang, found in words.items():
+            for lang, found in ((lang, found) for lang, found in words.items() if found):
                 yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
     counted = known.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
