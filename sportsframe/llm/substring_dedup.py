@@ -3,7 +3,7 @@
 The reference of a document is everything before it in the corpus, so the
 automata cannot be sent to every task: passages are routed to them instead.
 
-1. The smallest hash of eight words within a window of twenty is a key that
+1. The smallest hash of five words within a window of twenty is a key that
    depends on the window alone.  Keys that occur once cannot belong to a
    repeated window and are dropped by counting.
 2. The remaining windows of a document form segments, runs under one key.  A
@@ -25,13 +25,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sportsframe.llm.common import read_table, text_or_empty, text_slices
 
 WINDOW = 20
-GRAM = 8
+GRAM = 5
 PART_SEGMENTS = 2_000
 SHARD_WORDS = 60_000
+REMEMBERED_SEGMENTS = 500_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -168,12 +170,20 @@ def _key_counts(rows: DataFrame, window: int, gram: int) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, key long, n long")
 
 
-def _segments(marked: DataFrame, window: int, gram: int, part_segments: int) -> DataFrame:
-    """Runs of windows under one shared key: ``shard_key``, ``doc_id``, ``start``, ``n``, ``digest``, ``words``."""
+def _segments(marked: DataFrame, window: int, gram: int, part_segments: int,
+              with_words: bool) -> DataFrame:
+    """Runs of windows under one shared key: ``shard_key``, ``digest``, ``doc_id``, ``start``, ``n``, ``words``.
+
+    Without words every segment is a row.  With words, a task returns equal
+    segments once, at their first place in its documents, which come in order.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for b in text_slices(batches):
             out = []
+            if len(seen) > REMEMBERED_SEGMENTS:  # some then come again: the shard merges them
+                seen.clear()
             for doc, text, known, totals in zip(b.column(0).to_pylist(), b.column(1), b.column(2), b.column(3)):
                 words = split_words(text.as_py())
                 if len(words) < window:
@@ -190,16 +200,19 @@ def _segments(marked: DataFrame, window: int, gram: int, part_segments: int) ->
                 for s, e in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
                     if shared[s]:
                         passage = b" ".join(words[s:e + window - 1])
-                        out.append((int(routes[s]), doc, s, e - s + window - 1,
-                                    xxhash.xxh64_intdigest(passage) - (1 << 63), passage))
+                        place = (int(routes[s]), xxhash.xxh64_intdigest(passage) - (1 << 63))
+                        if not with_words or place not in seen:
+                            out.append((*place, doc, s, e - s + window - 1, passage if with_words else None))
+                        if with_words:
+                            seen.add(place)
             if out:
                 cols = zip(*out)
                 yield pa.record_batch(
                     [pa.array(c, t) for c, t in zip(cols, [pa.int64()] * 5 + [pa.binary()])],
-                    names=["shard_key", "doc_id", "start", "n", "digest", "words"])
+                    names=["shard_key", "digest", "doc_id", "start", "n", "words"])
 
-    return marked.mapInArrow(
-        run, "shard_key long, doc_id long, start long, n long, digest long, words binary")
+    return marked.sortWithinPartitions("doc_id").mapInArrow(
+        run, "shard_key long, digest long, doc_id long, start long, n long, words binary")
 
 
 def _shard_spans(segments: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -207,30 +220,46 @@ def _shard_spans(segments: DataFrame, window: int, shard_words: int) -> DataFram
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        size = 0
+        held: list[tuple] = []  # segments for the next automaton
+        alone: list[tuple] = []  # segments that cannot repeat anything
+        same: dict[bytes, tuple] = {}  # distinct segments of the key being read, at their first place
+        key, size = None, 0
+
+        def settle() -> None:
+            """Put the segments of a complete key where they belong."""
+            nonlocal size
+            found = list(same.values())
+            words = found[0][4].split(b" ")
+            # A window found twice in one segment makes `window` of its words repeats.
+            if len(found) == 1 and len(set(words)) > len(words) - window:
+                alone.append(found[0])
+            else:
+                held.extend(found)
+                size += len(found) * len(words)
 
         def matched() -> pa.RecordBatch:
-            rows = sorted(held, key=lambda r: (r[2], r[3]))
-            spans = repeated_spans([r[4].split(b" ") for r in rows], window)
-            cols = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:4]]
-            spans = [[{"start": s, "end": e} for s, e in x] for x in spans]
+            held.sort(key=lambda r: (r[2], r[3]))
+            spans = repeated_spans([r[4].split(b" ") for r in held], window)
+            cols = [pa.array(c, pa.int64()) for c in list(zip(*(held + alone)))[:4]]
+            spans = [[{"start": s, "end": e} for s, e in x] for x in spans] + [[]] * len(alone)
             return pa.record_batch([*cols, pa.array(spans, spans_type)],
                                    names=["shard_key", "digest", "first_doc", "first_start", "spans"])
 
         for b in text_slices(batches, "words"):
             for row in zip(*(c.to_pylist() for c in b.columns)):
-                if size >= shard_words and row[0] != held[-1][0]:
-                    yield matched()
-                    held, size = [], 0
-                held.append(row)
-                size += row[4].count(b" ") + 1
-        if held:
+                if same and row[0] != key:
+                    settle()
+                    same = {}
+                    if size >= shard_words or len(alone) >= shard_words:
+                        yield matched()
+                        held, alone, size = [], [], 0
+                key = row[0]
+                same[row[4]] = min(row, same.get(row[4], row), key=lambda r: r[2:4])
+        if same:
+            settle()
             yield matched()
 
-    first = segments.groupBy("shard_key", "digest", "words").agg(F.min(F.struct("doc_id", "start")).alias("f"))
-    first = first.select("shard_key", "digest", F.col("f.doc_id").alias("first_doc"),
-                         F.col("f.start").alias("first_start"), "words")
+    first = segments.select("shard_key", "digest", "doc_id", "start", "words")
     return first.repartition("shard_key").sortWithinPartitions("shard_key").mapInArrow(
         run, "shard_key long, digest long, first_doc long, first_start long, "
              "spans array<struct<start:long,end:long>>")
@@ -249,14 +278,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int =
     Keys with more than ``part_segments`` places are dealt into parts, and an
     automaton takes whole keys until it has ``shard_words`` words.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    keys = _key_counts(rows.where("doc_id is not null"), window, gram)
+    doc_id = F.col(id_col)
+    if (id_col, docs.schema[id_col].dataType) != ("doc_id", T.LongType()):
+        doc_id = doc_id.cast("long").alias("doc_id")  # only then: unrenamed, all joins below share one shuffle
+    rows = docs.select(doc_id, text_or_empty(text_col).alias("text"))
+    nameless, rows = rows.where("doc_id is null"), rows.where("doc_id is not null")
+    keys = _key_counts(rows, window, gram)
     totals = keys.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1")
     known = keys.join(totals, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "total")).alias("k"))
     marked = rows.join(known, "doc_id").select("doc_id", "text", F.col("k.key").alias("keys"),
                                                F.col("k.total").alias("totals"))
-    segments = _segments(marked, window, gram, part_segments)
-    places = segments.select("shard_key", "digest", "doc_id", "start", "n")
+    places = _segments(marked, window, gram, part_segments, with_words=False).drop("words")
+    segments = _segments(marked, window, gram, part_segments, with_words=True)
     first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     # Every later copy of a segment repeats all of it.
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").alias("end")))
@@ -281,7 +314,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int =
             yield pa.record_batch([b.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                                    pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    return rows.join(cuts, "doc_id", "left").mapInArrow(
+    whole = nameless.select("*", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
+    return rows.join(cuts, "doc_id", "left").union(whole).mapInArrow(
         run, "doc_id long, n_words long, n_removed long, text string")
 
 
