@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sportsframe.llm.common import read_table, text_or_empty, text_slices, tokenizer_file
 
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED_UNITS = 200_000
+REMEMBERED_UNITS = 300_000
 REMEMBERED_PAIRS = 500_000
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -59,7 +59,8 @@ class PieceCodec:
             self.matcher.add_word(text, (i, len(text) - 1))
         self.matcher.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.units: dict[str, np.ndarray] = {}
+        self.units: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _merged(self, text: str) -> tuple[str, ...]:
         """Merge characters, best score first and leftmost among equals, until none can be."""
@@ -87,10 +88,18 @@ class PieceCodec:
         at: list[list[int]] = [[] for _ in text]  # pieces by start, shortest first
         for end, (i, before) in self.matcher.iter(text):
             at[end - before].append(i)
+        # Most words need no step back: take the longest match while neighbours are compatible.
+        path, start = [at[0][-1]], size[at[0][-1]]
+        while start < len(text):
+            piece = at[start][-1]
+            if not pairs.get((path[-1], piece)):
+                break
+            path.append(piece)
+            start += size[piece]
+        else:
+            return path
         failed = bytearray(len(text) // 8 + 1)
-        path: list[int] = []
-        tried = [len(at[0])]
-        start = 0
+        path, tried, start = [], [len(at[0])], 0
         while start < len(text):
             step = tried[-1] = tried[-1] - 1
             if step < 0:  # nothing continues from here: mark the position and step back
@@ -134,13 +143,13 @@ class PieceCodec:
         lists = [_UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
         flat = pa.array(chain.from_iterable(lists), pa.string()).dictionary_encode()
-        if len(self.units) > REMEMBERED_UNITS:
-            self.units.clear()
+        if len(self.units) > REMEMBERED_UNITS:  # the units of the last round stay at hand
+            self.older, self.units = self.units, {}
         known = []
         for unit in flat.dictionary.to_pylist():
             ids = self.units.get(unit)
             if ids is None:
-                ids = np.array(self.encode_unit(unit), np.int32)
+                ids = self.older.get(unit) or tuple(self.encode_unit(unit))
                 if len(unit) < 64:
                     self.units[unit] = ids
             known.append(ids)
@@ -153,9 +162,9 @@ class PieceCodec:
         return text[1:] if parts and parts[0].startswith(b" ") else text
 
 
-def _gather(known: list[np.ndarray], codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gather(known: list[tuple[int, ...]], codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, known), np.int64, len(known))
-    flat = np.concatenate([*known, np.empty(0, np.int32)])
+    flat = np.fromiter(chain.from_iterable(known), np.int32, int(sizes.sum()))
     starts = np.cumsum(sizes) - sizes
     n = sizes[codes] if len(codes) else np.empty(0, np.int64)
     ends = np.cumsum(n)
