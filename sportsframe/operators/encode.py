@@ -1,10 +1,8 @@
 """Categorical codes, indicators, scaling and imputation fitted on the data.
 
 Every fitted quantity (a mean, a deviation, a median) is a small aggregate
-joined back to the rows.  Categorical vocabularies are fetched once when
-their size is checked to be small and applied as literal map lookups (the
-way ``StringIndexer`` works); larger ones are numbered with the distributed
-global ordering and joined back.
+joined back to the rows.  Categorical vocabularies are numbered with the
+distributed global ordering and joined back too.
 """
 
 from __future__ import annotations
@@ -14,63 +12,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sportsframe.functions.literals import literal_map
 from sportsframe.operators.ordering import global_row_numbers
 
 
-def sorted_vocabulary(df: DataFrame, column: str, code: str) -> DataFrame:
-    """Distinct non-null values of ``column`` with codes 0..n-1 in binary sort order."""
-    values = df.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    numbered = global_row_numbers(values, [F.col("_value").asc()], "_n")
-    return numbered.select("_value", (F.col("_n") - 1).cast("int").alias(code))
-
-
-def fit_sorted_vocabularies(
-    df: DataFrame, columns: Sequence[str], max_size: int = 10_000
-) -> dict[str, list] | None:
-    """Sorted distinct non-null values per column, fetched in one job.
-
-    Returns None when any vocabulary exceeds ``max_size``, in which case the
-    caller numbers values with the distributed ordering instead.
-    """
-    pairs = df.select(F.inline(F.array(*[
+def _column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct non-null values of all columns as text: ``_col``, ``_value``."""
+    return df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_value"))
         for c in columns
     ]))).where(F.col("_value").isNotNull()).distinct()
-    sizes = pairs.groupBy("_col").count().collect()
-    if any(r["count"] > max_size for r in sizes):
-        return None
+
+
+def fit_sorted_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Sorted distinct non-null values per column, for columns whose values are a fixed list."""
     vocab: dict[str, list] = {c: [] for c in columns}
-    for r in pairs.collect():
+    for r in _column_values(df, columns).collect():
         vocab[r["_col"]].append(r["_value"])
     return {c: sorted(v) for c, v in vocab.items()}
 
 
 def encode_sorted(
     df: DataFrame, columns: Sequence[str], suffix: str = "_code", missing: int = -1,
-    max_literal: int = 10_000,
 ) -> DataFrame:
     """Add ``<column>_code``: the value's position in sorted order of distinct values; null -> ``missing``.
 
-    Vocabularies of categorical columns are small: they are fitted in one
-    job and applied as literal map lookups inside the projection (no join).
-    A vocabulary above ``max_literal`` values is numbered with the
-    distributed global ordering and joined back instead.
+    One distributed sort numbers the values of all columns; a value's code is
+    its number less the column's smallest.  The codes are joined back, by
+    broadcast where the runtime size of a vocabulary allows it.
     """
-    vocabs = fit_sorted_vocabularies(df, columns, max_literal)
-    if vocabs is not None:
-        return df.withColumns({
-            f"{c}{suffix}": F.coalesce(
-                F.try_element_at(literal_map({v: i for i, v in enumerate(vocabs[c])}),
-                                 F.col(c).cast("string")),
-                F.lit(missing))
-            for c in columns
-        })
+    numbered = global_row_numbers(_column_values(df, columns), [F.col("_col").asc(), F.col("_value").asc()], "_n")
+    first = {r["_col"]: r["_n"] for r in numbered.groupBy("_col").agg(F.min("_n").alias("_n")).collect()}
     out = df
     for c in columns:
-        vocab = sorted_vocabulary(df, c, f"{c}{suffix}")
-        out = out.join(vocab, out[c] == vocab["_value"], "left").drop("_value")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(missing)))
+        codes = numbered.where(F.col("_col") == c).select(
+            "_value", (F.col("_n") - first.get(c, 0)).cast("int").alias("_code"))
+        out = out.join(codes, out[c].cast("string") == codes["_value"], "left")
+        out = out.withColumn(f"{c}{suffix}", F.coalesce("_code", F.lit(missing))).drop("_value", "_code")
     return out
 
 

@@ -13,20 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sportsframe.session import run_dir
+
 
 def global_row_numbers(df: DataFrame, order: Sequence[Column], name: str = "ord") -> DataFrame:
     """Add a 1-based position of each row in the total order ``order``.
 
-    The sort range-partitions the rows; ``monotonically_increasing_id`` is
-    consecutive within a partition, so (partition id, local index) identifies
-    a row.  One row per partition is counted and turned into offsets by a
-    window over that tiny table, which is joined back by partition id.
+    The sort range-partitions the rows.  They are written to the shared folder
+    with their partition and place in it, as sorting again could deal equal
+    rows out differently.  One row per partition is counted and turned into
+    offsets by a window over that tiny table, which is joined back.
     """
-    sorted_df = df.sort(*order).withColumns(
+    placed = df.sort(*order).withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     )
+    path = run_dir(df.sparkSession, "row-numbers")
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path)
     # The local index is the id minus the partition's base (partition id << 33).
-    local = sorted_df.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    local = placed.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

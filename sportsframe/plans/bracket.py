@@ -128,6 +128,24 @@ def zero_weights(sizes: Sequence[int] = NETWORK_SIZES) -> list[tuple[np.ndarray,
     return [(np.zeros((o, i)), np.zeros(o)) for i, o in zip(sizes[:-1], sizes[1:])]
 
 
+def table_weights(
+    table: DataFrame, sizes: Sequence[int] = NETWORK_SIZES
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Weights and biases from (layer, unit, input, weight) rows; input 0 is the bias.
+
+    The network's size bounds the table, so it is fetched whole.  A missing
+    weight is 0.
+    """
+    layers = zero_weights(sizes)
+    for r in table.distinct().collect():
+        w, b = layers[r["layer"] - 1]
+        if r["input"]:
+            w[r["unit"] - 1, r["input"] - 1] = r["weight"]
+        else:
+            b[r["unit"] - 1] = r["weight"]
+    return layers
+
+
 def network_scores(
     features: DataFrame, weights: Sequence[tuple[np.ndarray, np.ndarray]],
     columns: Sequence[str] = FEATURES, keys: Sequence[str] = ("season", "team_1", "team_2"),
@@ -230,15 +248,15 @@ def run_matchup_features(spark: SparkSession, root: str) -> DataFrame:
 
 def run_network_scores(spark: SparkSession, root: str) -> DataFrame:
     feats = run_matchup_features(spark, root)
-    return network_scores(feats, zero_weights()).select("season", "team_1", "team_2", "p")
+    return network_scores(feats, table_weights(read_table(spark, root, "network_weights"))).select("season", "team_1", "team_2", "p")
 
 
 def run_matchup_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    out = verdicts(network_scores(run_matchup_features(spark, root), zero_weights()))
+    out = verdicts(network_scores(run_matchup_features(spark, root), table_weights(read_table(spark, root, "network_weights"))))
     return out.select("season", "team_1", "team_2", "edge_seed", "edge_score", "winner",
                       "confidence", "edge_fgm", "edge_fgm3", "edge_to")
 
 
 def run_predict_matchups(spark: SparkSession, root: str) -> DataFrame:
     games, seeds, slots = _tables(spark, root)
-    return predict_matchups(games, seeds, slots, zero_weights())
+    return predict_matchups(games, seeds, slots, table_weights(read_table(spark, root, "network_weights")))

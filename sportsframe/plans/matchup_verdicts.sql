@@ -1,5 +1,5 @@
 -- Edge per measure (team 1 when its difference is above 0), winner and confidence of the
--- all-zero-weight network's scores (p = 0.5, null when a feature is null).
+-- stored network's scores (null when a feature is null).
 WITH g AS (SELECT DISTINCT ON (game_key) * FROM cbb_games ORDER BY game_key),
 sides AS (
     SELECT season, w_team_id AS team_id, w_score - l_score AS dm, w_fgm - l_fgm AS dfgm,
@@ -18,11 +18,39 @@ sides AS (
            a.m1 - b.m1 AS f2, a.m2 - b.m2 AS f3, a.m3 - b.m3 AS f4, a.m4 - b.m4 AS f5,
            b.m1 AS f6, b.m2 AS f7, b.m3 AS f8, b.m4 AS f9
     FROM f a JOIN f b ON a.season = b.season AND a.team_id <> b.team_id
+), nw AS (
+    SELECT DISTINCT layer, unit, input, weight FROM network_weights
+), x0 AS (
+    -- Unit 0 of each layer is the constant that carries the bias.
+    SELECT season, team_1, team_2, unnest(range(10)) AS unit,
+           unnest([1.0, f1, f2, f3, f4, f5, f6, f7, f8, f9]) AS v FROM mf
+), x1 AS (
+    SELECT x.season, x.team_1, x.team_2, w.unit, 1 / (1 + exp(-sum(w.weight * x.v))) AS v
+    FROM x0 x JOIN nw w ON w.layer = 1 AND w.input = x.unit GROUP BY ALL
+    UNION ALL SELECT season, team_1, team_2, 0, 1 FROM mf
+), x2 AS (
+    SELECT x.season, x.team_1, x.team_2, w.unit, 1 / (1 + exp(-sum(w.weight * x.v))) AS v
+    FROM x1 x JOIN nw w ON w.layer = 2 AND w.input = x.unit GROUP BY ALL
+    UNION ALL SELECT season, team_1, team_2, 0, 1 FROM mf
+), x3 AS (
+    SELECT x.season, x.team_1, x.team_2, w.unit, 1 / (1 + exp(-sum(w.weight * x.v))) AS v
+    FROM x2 x JOIN nw w ON w.layer = 3 AND w.input = x.unit GROUP BY ALL
+    UNION ALL SELECT season, team_1, team_2, 0, 1 FROM mf
+), x4 AS (
+    SELECT x.season, x.team_1, x.team_2, w.unit, 1 / (1 + exp(-sum(w.weight * x.v))) AS v
+    FROM x3 x JOIN nw w ON w.layer = 4 AND w.input = x.unit GROUP BY ALL
+    UNION ALL SELECT season, team_1, team_2, 0, 1 FROM mf
+), x5 AS (
+    SELECT x.season, x.team_1, x.team_2, w.unit, 1 / (1 + exp(-sum(w.weight * x.v))) AS v
+    FROM x4 x JOIN nw w ON w.layer = 5 AND w.input = x.unit GROUP BY ALL
+    UNION ALL SELECT season, team_1, team_2, 0, 1 FROM mf
+), x6 AS (
+    SELECT x.season, x.team_1, x.team_2, w.unit, 1 / (1 + exp(-sum(w.weight * x.v))) AS v
+    FROM x5 x JOIN nw w ON w.layer = 6 AND w.input = x.unit GROUP BY ALL
+    UNION ALL SELECT season, team_1, team_2, 0, 1 FROM mf
 ), sc AS (
-    SELECT *, CASE WHEN f1 IS NULL OR f2 IS NULL OR f3 IS NULL OR f4 IS NULL OR f5 IS NULL
-                     OR f6 IS NULL OR f7 IS NULL OR f8 IS NULL OR f9 IS NULL
-                   THEN NULL ELSE 0.5 END AS p
-    FROM mf
+    SELECT mf.*, CASE WHEN f1 + f2 + f3 + f4 + f5 + f6 + f7 + f8 + f9 IS NOT NULL THEN x6.v END AS p
+    FROM mf JOIN x6 USING (season, team_1, team_2) WHERE x6.unit = 1
 )
 SELECT season, team_1, team_2,
        CASE WHEN f1 > 0 THEN team_1 ELSE team_2 END AS edge_seed,

@@ -24,7 +24,6 @@ CONTEXT_COLUMNS = ["coach", "same_team", "tot_fds", "rush_fds", "pass_fds", "pen
                    "div_game", "roof_code", "surface_code", "temp", "wind"]
 KEY = ["player_id", "season", "week"]
 CATEGORICAL = ["team", "opponent", "position_group"]
-MAX_LEVELS = 1_000
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -120,17 +119,11 @@ def model_matrix(table: DataFrame, levels: dict[str, list[str]] | None = None) -
     """One-hot categories, pass-through keys/split/points, z-scores fitted on train rows per position.
 
     ``levels`` are the category vocabularies; by default they are the levels
-    seen in the table (teams and positions), fetched once after checking that
-    each holds at most ``MAX_LEVELS`` values: one indicator column per level
-    only makes sense for a bounded vocabulary.
+    seen in the table: canonical team codes and positions, both fixed lists.
     """
     t = with_split(table)
     if levels is None:
-        # One pass counts every column's distinct levels, a second fetches them.
-        levels = fit_sorted_vocabularies(t, CATEGORICAL, MAX_LEVELS)
-        if levels is None:
-            raise ValueError(
-                f"a category of {CATEGORICAL} has more than {MAX_LEVELS} levels; pass levels")
+        levels = fit_sorted_vocabularies(t, CATEGORICAL)
     numeric = [
         f.name for f in t.schema.fields
         if isinstance(f.dataType, T.NumericType) and f.name not in ("season", "week", "points")

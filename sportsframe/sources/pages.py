@@ -171,7 +171,7 @@ def extract_div_grid(
     base = pages.select("page_id", *carry, grid.alias("_g")).where(F.col("_g") != "")
     rows = base.select(
         "page_id", *carry,
-        F.posexplode(F.slice(F.split(F.col("_g"), _GRID_ROW), 2, 1_000_000)).alias("_i", "_r"),
+        F.posexplode(F.filter(F.split(F.col("_g"), _GRID_ROW), lambda _, i: i > 0)).alias("_i", "_r"),
     )
     cells = rows.select(
         "page_id", *carry, "_i",

@@ -65,6 +65,7 @@ SCHEMAS: dict[str, T.StructType] = {
         [("seed", S), ("game_round", I), ("game_slot", S), ("early_day_num", I),
          ("late_day_num", I)]
     ),
+    "network_weights": _struct([("layer", I), ("unit", I), ("input", I), ("weight", D)]),
     "scoreboard": _struct(
         [("game_id", S), ("game_status", S), ("home_team", S), ("away_team", S),
          ("home_record", S), ("away_record", S), ("game_day", S), ("arena", S),

@@ -9,7 +9,7 @@ import duckdb
 
 PROJECT_TABLES = [
     "player_stats", "rosters", "depth_charts", "schedules", "line_ranks", "stat_pages",
-    "cbb_teams", "cbb_games", "cbb_seeds", "seed_slots", "scoreboard", "race_entries",
+    "cbb_teams", "cbb_games", "cbb_seeds", "seed_slots", "network_weights", "scoreboard", "race_entries",
     "documents",
 ]
 

@@ -187,7 +187,7 @@ def test_encode_sorted_and_first_seen(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("",), ("b",)], "v string")
     out = encode.encode_sorted(df, ["v"])
     assert col(out, "v_code") == [2, 1, -1, 0, 2]
-    big = encode.encode_sorted(df, ["v"], max_literal=1)
+    big = encode.encode_sorted(df, ["v"])
     assert col(big.orderBy(F.col("v").asc_nulls_first()), "v_code") == [-1, 0, 1, 2, 2]
     occ = spark.createDataFrame([("x", "d2", "g1", 0), ("y", "d1", "g9", 1), ("x", "d1", "g9", 0)],
                                 "team string, day string, game string, side int")
@@ -393,3 +393,23 @@ def test_kicker_team_from_roster(spark):
     got = {r.player_name: (r.team, r.fg, r.fga, r.pct, r.fpts)
            for r in kicker_weeks(pages, rosters).collect()}
     assert got == {"Ann Lee-Ray Jr.": ("AMB", 2, 3, 66.7, 9), "Bo Kay": ("KPT", 0, 0, None, 0)}
+
+
+def test_row_numbers_of_whole_rows_are_complete(spark, sf01):
+    """Columns outside the sort order must not cost rows or repeat numbers."""
+    stats = read_table(spark, sf01, "player_stats")
+    numbered = ordering.global_row_numbers(stats, [F.col("season").asc(), F.col("week").asc()])
+    n = stats.count()
+    got = numbered.agg(F.count("ord"), F.countDistinct("ord"), F.min("ord"), F.max("ord")).first()
+    assert tuple(got) == (n, n, 1, n)
+
+
+def test_missing_age_takes_the_latest_seasons_mean(spark):
+    rows = [(2020, "A", "p1", "QB", None), (2020, "A", "p2", "QB", 20.0), (2021, "A", "p1", "QB", 30.0),
+            (2021, "A", "p2", "QB", 33.0), (2021, "A", "p3", "RB", None)]
+    table = spark.createDataFrame([(*r, 1, 1, r[2]) for r in rows],
+                                  "season int, team string, player_name string, position string, age double, "
+                                  "week int, jersey_number int, player_id string")
+    got = {(r.season, r.player_name): r.age for r in rosters.player_experience(table).collect()}
+    assert got == {(2020, "p1"): 31.0, (2020, "p2"): 20.0, (2021, "p1"): 30.0, (2021, "p2"): 33.0,
+                   (2021, "p3"): None}
