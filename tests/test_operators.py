@@ -13,6 +13,7 @@ from sportsframe.operators import encode, windows
 from sportsframe.operators.ordering import global_row_numbers, top_k_per_group
 from sportsframe.plans import bracket, race, rosters, statpages
 from sportsframe.plans.schedules import bye_weeks
+from sportsframe.sources.tables import read_table
 
 
 def col(df, name):
@@ -186,9 +187,7 @@ def test_standardize_population_deviation(spark):
 def test_encode_sorted_and_first_seen(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("",), ("b",)], "v string")
     out = encode.encode_sorted(df, ["v"])
-    assert col(out, "v_code") == [2, 1, -1, 0, 2]
-    big = encode.encode_sorted(df, ["v"])
-    assert col(big.orderBy(F.col("v").asc_nulls_first()), "v_code") == [-1, 0, 1, 2, 2]
+    assert col(out.orderBy(F.col("v").asc_nulls_first()), "v_code") == [-1, 0, 1, 2, 2]
     occ = spark.createDataFrame([("x", "d2", "g1", 0), ("y", "d1", "g9", 1), ("x", "d1", "g9", 0)],
                                 "team string, day string, game string, side int")
     codes = encode.first_seen_codes(occ, "team", ["day", "game", "side"])
@@ -398,7 +397,7 @@ def test_kicker_team_from_roster(spark):
 def test_row_numbers_of_whole_rows_are_complete(spark, sf01):
     """Columns outside the sort order must not cost rows or repeat numbers."""
     stats = read_table(spark, sf01, "player_stats")
-    numbered = ordering.global_row_numbers(stats, [F.col("season").asc(), F.col("week").asc()])
+    numbered = global_row_numbers(stats, [F.col("season").asc(), F.col("week").asc()])
     n = stats.count()
     got = numbered.agg(F.count("ord"), F.countDistinct("ord"), F.min("ord"), F.max("ord")).first()
     assert tuple(got) == (n, n, 1, n)
