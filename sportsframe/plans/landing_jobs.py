@@ -23,11 +23,9 @@ def run_land_player_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_upsert_player_weeks(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed into a fresh stored table, then replay it (a replay changes nothing)."""
+    """Merge the feed into a fresh stored table and read its current rows."""
     table = landing.PlayerWeekTable(spark, run_dir(spark, "player_weeks_table"))
-    feed = read_table(spark, root, "player_stats")
-    table.merge(feed)
-    table.merge(feed)
+    table.merge(read_table(spark, root, "player_stats"))
     return table.table()
 
 

@@ -86,55 +86,14 @@ def land_player_stats(raw: DataFrame, table_path: str, quarantine_path: str) ->
     return table.state()
 
 
-# ------------------------------------------------------------------ keyed merge of corrections
-
-def _packed_versions(batch: DataFrame) -> DataFrame:
-    """Per key: the current row (latest load, then greatest points, nulls last) and row fingerprints."""
-    rest = [c for c in batch.columns if c not in PLAYER_KEY]
-    pts = F.col("fantasy_points_ppr")
-    row = F.struct(F.col("loaded_at").alias("_o0"), pts.isNotNull().alias("_o1"),
-                   pts.alias("_o2"), *[F.col(c) for c in rest])
-    # Null flags go into the fingerprint: the hash skips nulls, so without them two rows
-    # that differ only in which column is null would collide.
-    fp = F.xxhash64(*[F.col(c) for c in batch.columns],
-                    *[F.col(c).isNull() for c in batch.columns])
-    return batch.groupBy(*PLAYER_KEY).agg(F.max(row).alias("row"),
-                                          F.collect_set(fp).alias("fps"))
-
-
-def merge_player_weeks(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of feed rows into the keyed state (order-free and idempotent).
-
-    The state keeps per key the current row and the set of fingerprints of
-    distinct rows seen; merging takes the greater row and the union of the
-    sets, so any batch order, or a batch applied twice, gives the same state.
-    """
-    new = _packed_versions(batch)
-    if state is None:
-        return new
-    both = state.unionByName(new)
-    return both.groupBy(*PLAYER_KEY).agg(
-        F.max("row").alias("row"),
-        F.array_distinct(F.flatten(F.collect_list("fps"))).alias("fps"),
-    )
-
-
-def player_weeks_view(state: DataFrame) -> DataFrame:
-    """The public columns of the merged state: one current row per key and its version count."""
-    return state.select(*PLAYER_KEY, F.col("row.fantasy_points_ppr").alias("fantasy_points_ppr"),
-                        F.col("row.loaded_at").alias("loaded_at"),
-                        F.size("fps").cast("long").alias("versions"))
-
-
 class SeasonVersionedTable:
     """A stored table kept as versions of its season partitions.
 
-    A merge reads only the seasons its batch touches, merges them and writes
-    those seasons as a new version folder (``v<n>/season_part=<season>``); the
-    table is, per season, the newest finished version (one with a
-    ``_SUCCESS`` marker) that holds it.  A merge that stops midway leaves no
-    marker and is invisible, so rerunning it is safe; untouched seasons are
-    never rewritten.
+    A write stores its seasons as a new version folder
+    (``v<n>/season_part=<season>``); the table is, per season, the newest
+    finished version (one with a ``_SUCCESS`` marker) that holds it.  A write
+    that stops midway leaves no marker and is invisible, so rerunning it is
+    safe; untouched seasons are never rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, season_col: str = "season"):
@@ -153,10 +112,9 @@ class SeasonVersionedTable:
                     latest[part.split("=", 1)[1]] = f"{self.path}/{v}/{part}"
         return latest
 
-    def state(self, seasons: list | None = None) -> DataFrame | None:
+    def state(self) -> DataFrame | None:
         parts = self._latest_parts()
-        keys = parts if seasons is None else {str(x) for x in seasons} & set(parts)
-        paths = [parts[k] for k in sorted(keys)]
+        paths = [parts[k] for k in sorted(parts)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def write_version(self, merged: DataFrame) -> None:
@@ -164,67 +122,124 @@ class SeasonVersionedTable:
         (merged.withColumn("season_part", F.col(self.season_col)).write
          .partitionBy("season_part").parquet(f"{self.path}/v{nxt:08d}"))
 
-    def touched(self, batch: DataFrame) -> list:
-        """Seasons present in a batch (a handful of values, fetched once)."""
-        return [r[0] for r in batch.select(self.season_col).distinct().collect()]
+
+# ------------------------------------------------------------------ keyed merges
+
+class MergedTable:
+    """A stored table that merges append to; readers reduce its rows to one per key.
+
+    A merge writes only its own rows, to a fresh folder ``v<n>``, so its cost
+    follows the batch and not the table.  The reduction does not depend on the
+    order of the rows or on repeats, so batches may arrive in any order or
+    twice.  ``compact`` stores the rows that still matter as ``b<n>``, which
+    stands for every folder before it.  One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def append(self, rows: DataFrame, prefix: str = "v") -> None:
+        n = max(_next_number(self.spark, self.path, p) for p in "vb")
+        rows.write.parquet(f"{self.path}/{prefix}{n:08d}")
+
+    def rows(self) -> DataFrame | None:
+        """Every stored row, or null when nothing was merged yet."""
+        names = _finished(self.spark, self.path, "b")[-1:]
+        since = names[0][1:] if names else ""
+        names += [n for n in _finished(self.spark, self.path, "v") if n[1:] > since]
+        return self.spark.read.parquet(*[f"{self.path}/{n}" for n in names]) if names else None
 
 
-class PlayerWeekTable(SeasonVersionedTable):
-    """The stored, keyed player-week table updated by merges of feed batches."""
+class PlayerWeekTable(MergedTable):
+    """The current row of each player-week and how many distinct rows were seen for it.
+
+    Every distinct feed row is one stored row with its fingerprint, so a key
+    with very many corrections is spread over tasks like any other rows.
+    """
 
     def merge(self, batch: DataFrame) -> None:
-        current = self.state(self.touched(batch))
-        self.write_version(merge_player_weeks(current, batch))
+        # Null flags go into the fingerprint: the hash skips nulls, so without them two rows
+        # that differ only in which column is null would collide.
+        fp = F.xxhash64(*[F.col(c) for c in batch.columns],
+                        *[F.col(c).isNull() for c in batch.columns])
+        self.append(batch.select(*PLAYER_KEY, "fantasy_points_ppr", "loaded_at",
+                                  fp.alias("fingerprint")))
+
+    def compact(self) -> None:
+        rows = self.rows()
+        if rows is not None:
+            self.append(rows.dropDuplicates([*PLAYER_KEY, "fingerprint"]), "b")
 
     def table(self) -> DataFrame:
-        st = self.state()
-        if st is None:
+        """Latest load per key; ties take the greatest points, nulls last."""
+        rows = self.rows()
+        if rows is None:
             return self.spark.createDataFrame(
                 [], "player_id string, season int, week int, fantasy_points_ppr double, "
                     "loaded_at timestamp_ntz, versions long")
-        return player_weeks_view(st)
+        points = F.col("fantasy_points_ppr")
+        best = rows.dropDuplicates([*PLAYER_KEY, "fingerprint"]).groupBy(*PLAYER_KEY).agg(
+            F.max(F.struct("loaded_at", points.isNotNull().alias("known"), points)).alias("_b"),
+            F.count(F.lit(1)).alias("versions"))
+        return best.select(*PLAYER_KEY, "_b.fantasy_points_ppr", "_b.loaded_at", "versions")
 
 
 # ------------------------------------------------------------------ stored pages
 
-def landed_pages(pages: DataFrame) -> DataFrame:
-    """Latest fetch per url with a validity flag for the structure its kind expects."""
-    latest = latest_fetch(pages)
-    return latest.select("url", "page_id", "kind", "season", "week", "season_type", "fetched_at",
-                         page_structure_ok("kind", "html").alias("valid"))
+PAGE_COLUMNS = ["url", "page_id", "kind", "season", "week", "season_type", "fetched_at", "valid"]
+
+
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """Page metadata with a validity flag for the structure its kind expects.
+
+    The flag is computed beside the scan, so the HTML itself is never shuffled.
+    """
+    return pages.withColumn("valid", page_structure_ok("kind", "html")).select(*PAGE_COLUMNS)
+
+
+class PageTable(MergedTable):
+    """The latest fetch of each url, whatever season or kind its fetches name."""
+
+    def merge(self, batch: DataFrame) -> None:
+        self.append(judged_pages(batch))
+
+    def compact(self) -> None:
+        if self.rows() is not None:
+            self.append(self.table(), "b")
+
+    def table(self) -> DataFrame:
+        rows = self.rows()
+        if rows is None:
+            return self.spark.createDataFrame(
+                [], "url string, page_id long, kind string, season int, week int, "
+                    "season_type string, fetched_at timestamp_ntz, valid boolean")
+        return latest_fetch(rows).select(*PAGE_COLUMNS)
 
 
 def land_stat_pages(pages: DataFrame, path: str) -> DataFrame:
-    """Land pages incrementally: only page ids not yet recorded are read, then merged by url.
+    """Land pages incrementally: only page ids not yet recorded are added to the table.
 
     ``path`` holds ``processed`` (page ids already consumed, one folder per
-    run), ``table`` versions and ``quarantine`` (invalid pages per kind).
-    A rerun after a stop re-reads only the unrecorded pages and ends with
-    the same table.
+    run), the ``table`` and ``quarantine`` (invalid current pages per kind).
+    A run that stops before it records its ids is simply repeated by the next
+    one, which ends with the same table.
     """
     spark = pages.sparkSession
+    todo = judged_pages(pages)
     runs = _finished(spark, f"{path}/processed", "r")
-    todo = pages
     if runs:
         seen = spark.read.parquet(*[f"{path}/processed/{n}" for n in runs])
-        todo = pages.join(seen, "page_id", "left_anti")
-    fresh = landed_pages(todo)
-    tables = _finished(spark, f"{path}/table", "v")
-    merged = fresh
-    if tables:
-        merged = spark.read.parquet(f"{path}/table/{tables[-1]}").unionByName(fresh)
-    nxt = max(_next_number(spark, f"{path}/table", "v"),
-              _next_number(spark, f"{path}/processed", "r"))
-    best = merged.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", *[
-        c for c in merged.columns if c not in ("url", "fetched_at", "page_id")])).alias("_b"))
-    out = best.select("url", *[F.col(f"_b.{c}").alias(c) for c in merged.columns if c != "url"])
-    out.write.parquet(f"{path}/table/v{nxt:08d}")
-    todo.select("page_id").write.parquet(f"{path}/processed/r{nxt:08d}")
-    table = spark.read.parquet(f"{path}/table/v{nxt:08d}")
-    (table.where(~F.col("valid")).groupBy("kind").agg(F.count(F.lit(1)).alias("invalid_pages"))
-     .write.parquet(f"{path}/quarantine/q{nxt:08d}"))
-    return table.select("url", "page_id", "kind", "season", "week", "season_type", "fetched_at",
-                        "valid")
+        todo = todo.join(seen, "page_id", "left_anti")
+    table = PageTable(spark, f"{path}/table")
+    table.append(todo.select(*PAGE_COLUMNS))
+    n = _next_number(spark, f"{path}/processed", "r")
+    todo.select("page_id").write.parquet(f"{path}/processed/r{n:08d}")
+    n = _next_number(spark, f"{path}/quarantine", "q")
+    (table.table().where(~F.col("valid")).groupBy("kind")
+     .agg(F.count(F.lit(1)).alias("invalid_pages"))
+     .write.parquet(f"{path}/quarantine/q{n:08d}"))
+    return table.table()
 
 
 # ------------------------------------------------------------------ stage checkpoints

@@ -10,7 +10,6 @@ merged table unchanged, so there is neither loss nor double counting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sportsframe.sources import landing
@@ -30,7 +29,7 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_pe
 
 def stream_player_weeks(
     spark: SparkSession, source: str, table_path: str, checkpoint: str,
-    files_per_batch: int = 1, schema: T.StructType | None = None,
+    files_per_batch: int = 1000, schema: T.StructType | None = None,
 ) -> DataFrame:
     """Keep the current row per player-week as feed files arrive; returns the table at the end.
 
@@ -50,25 +49,12 @@ def stream_player_weeks(
                                 "loaded_at")
 
 
-class PageTable(landing.SeasonVersionedTable):
-    """Latest fetch per url with its validity flag, merged batch by batch per page season."""
-
-    def merge(self, batch: DataFrame) -> None:
-        fresh = landing.landed_pages(batch)
-        st = self.state(self.touched(batch))
-        both = fresh if st is None else st.unionByName(fresh)
-        rest = [c for c in both.columns if c not in ("url", "fetched_at", "page_id")]
-        best = both.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", *rest)).alias("_b"))
-        out = best.select("url", *[F.col(f"_b.{c}").alias(c) for c in both.columns if c != "url"])
-        self.write_version(out)
-
-
 def stream_stat_pages(
     spark: SparkSession, source: str, table_path: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Keep the latest fetch per url (ties: greatest page id) current as page files arrive."""
-    table = PageTable(spark, table_path)
+    table = landing.PageTable(spark, table_path)
     feed = file_stream(spark, source, SCHEMAS["stat_pages"], files_per_batch)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
@@ -77,8 +63,4 @@ def stream_stat_pages(
     query = (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    st = table.state()
-    if st is None:
-        return spark.createDataFrame(
-            [], "url string, page_id long, kind string, fetched_at timestamp_ntz, valid boolean")
-    return st.select("url", "page_id", "kind", "fetched_at", "valid")
+    return table.table().select("url", "page_id", "kind", "fetched_at", "valid")

@@ -54,6 +54,35 @@ def test_upsert_is_order_free_and_idempotent(spark, odd):
     assert sorted(tuple(r) for r in cur.collect()) == a
 
 
+def test_merge_keeps_null_seasons_and_hot_keys(spark):
+    schema = "player_id string, season int, week int, fantasy_points_ppr double, loaded_at timestamp_ntz"
+    day = dt.datetime(2024, 1, 1)
+    table = landing.PlayerWeekTable(spark, scratch())
+    table.merge(spark.createDataFrame([("a", None, 1, 1.0, day)], schema))
+    table.merge(spark.createDataFrame([("b", None, 1, 2.0, day)], schema))
+    hot = [("hot", 2024, 1, float(i % 500), day + dt.timedelta(minutes=i % 500)) for i in range(1000)]
+    table.merge(spark.createDataFrame(hot, schema))
+    want = [("a", None, 1, 1.0, day, 1), ("b", None, 1, 2.0, day, 1),
+            ("hot", 2024, 1, 499.0, day + dt.timedelta(minutes=499), 500)]
+    assert sorted((tuple(r) for r in table.table().collect()), key=str) == want
+    table.compact()
+    table.merge(spark.createDataFrame([("a", None, 1, 1.0, day), ("a", None, 1, None, day)], schema))
+    want[0] = ("a", None, 1, 1.0, day, 2)
+    assert sorted((tuple(r) for r in table.table().collect()), key=str) == want
+
+
+def test_page_merge_follows_a_url_across_seasons(spark, sf001):
+    page = read_table(spark, sf001, "stat_pages").limit(1)
+    later = page.withColumns({"season": F.lit(1999), "page_id": F.lit(-1).cast("long"),
+                              "fetched_at": F.col("fetched_at") + F.expr("interval 1 day")})
+    table = landing.PageTable(spark, scratch())
+    table.merge(later)
+    table.merge(page)
+    assert [(r.page_id, r.season) for r in table.table().collect()] == [(-1, 1999)]
+    table.compact()
+    assert [(r.page_id, r.season) for r in table.table().collect()] == [(-1, 1999)]
+
+
 def test_stream_restart_equals_batch(spark, odd):
     src = scratch()
     feed = _rows(spark, odd)
@@ -90,7 +119,7 @@ def test_stream_pages_equal_landed(spark, sf001):
             if f.endswith(".parquet"):
                 os.link(f"{src}/p{i}/{f}", f"{live}/p{i}.parquet")
     base = scratch()
-    out = feeds.stream_stat_pages(spark, live, f"{base}/t", f"{base}/c")
+    out = feeds.stream_stat_pages(spark, live, f"{base}/t", f"{base}/c", files_per_batch=1)
     landed = landing.land_stat_pages(pg, scratch()).select("url", "page_id", "kind", "fetched_at",
                                                            "valid")
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in landed.collect())
