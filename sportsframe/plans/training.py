@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sportsframe.operators.encode import fit_sorted_vocabularies, one_hot, standardize
 from sportsframe.plans import players, rosters, schedules, statpages
+from sportsframe.session import staged
 from sportsframe.sources.tables import read_table
 
 INJURY_CODES = ["injury_code", "wed", "thu", "fri", "game_status"]
@@ -93,11 +94,14 @@ def training_table(
     j = j.drop("e_season", "e_name", "e_pos", "i_season", "i_week", "i_name", "i_pos",
                "s_name", "s_pos", "c_season", "c_week", "c_team")
     j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in INJURY_CODES})
+    # The joined rows feed both the fills and the result.
+    j = staged(j, "training_rows")
     fills = j.groupBy("position_group").agg(
         *[F.avg(m).alias(f"_mean_{m}") for m in SALARY_MEASURES],
         F.median("age").alias("_med_age"), F.median("tenure").alias("_med_tenure"),
     )
-    j = j.join(fills, "position_group", "left")
+    # One row per position.
+    j = j.join(F.broadcast(fills), "position_group", "left")
     j = j.withColumns({
         **{m: F.coalesce(F.col(m), F.col(f"_mean_{m}")) for m in SALARY_MEASURES},
         "age": F.coalesce(F.col("age"), F.col("_med_age")),
@@ -171,4 +175,4 @@ def run_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_model_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return model_matrix(build_training_table(spark, root))
+    return model_matrix(staged(build_training_table(spark, root), "training_table"))
