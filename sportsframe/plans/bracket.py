@@ -204,6 +204,90 @@ def predict_matchups(
                       "edge_score", "edge_to", "game_slot", *FEATURES)
 
 
+# ------------------------------------------------------------------ playing the bracket
+
+def favoured_odds(scored: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(season, team_1, team_2, p) with team_1 the lower seed number, then the lower team id."""
+    field = season_field(seeds).groupBy("season", "team_id").agg(F.min("seed_number").alias("n"))
+    one = field.select("season", F.col("team_id").alias("team_1"), F.col("n").alias("_n1"))
+    two = field.select("season", F.col("team_id").alias("team_2"), F.col("n").alias("_n2"))
+    pairs = scored.join(one, ["season", "team_1"]).join(two, ["season", "team_2"])
+    return pairs.where(F.struct("_n1", "team_1") < F.struct("_n2", "team_2")).select(
+        "season", "team_1", "team_2", "p")
+
+
+def _play_season(slots: pd.DataFrame, odds: pd.DataFrame) -> pd.DataFrame:
+    """Play one season's slots in round order; a beaten team leaves all its later slots."""
+    p_of = {(a, b): p for a, b, p in zip(odds["team_1"], odds["team_2"], odds["p"])}
+    out_of_it: set[int] = set()
+    games = []
+    for (rnd, slot), group in slots.groupby(["game_round", "game_slot"], sort=True):
+        teams = group.sort_values(["seed_number", "team_id"])["team_id"].drop_duplicates()
+        alive = [int(t) for t in teams if t not in out_of_it]
+        if not alive:
+            continue
+        winner, other, p = alive[0], None, None
+        first = winner
+        for challenger in alive[1:]:
+            first, other = winner, challenger
+            p = p_of.get((first, other))
+            p = None if p is None or np.isnan(p) else float(p)
+            winner = first if p is not None and p > 0.5 else other
+            out_of_it.add(other if winner == first else first)
+        games.append((int(slots["season"].iloc[0]), int(rnd), slot, first, other, p, winner))
+    out = pd.DataFrame(games, columns=["season", "game_round", "game_slot", "team_1", "team_2",
+                                       "p", "winner"])
+    return out.astype({"team_2": "Int64", "p": "Float64"})
+
+
+def fill_bracket(seeds: DataFrame, slots: DataFrame, odds: DataFrame) -> DataFrame:
+    """Winner of every bracket slot, each round played by the winners of the one before.
+
+    Team 1 wins when its probability is above 0.5, else team 2, also when it
+    is unknown; a lone team advances.  A season is one group: its field is 68
+    teams, so a group holds a few thousand pairs however many seasons there are.
+    """
+    field = seeded_slots(slots, seeds).withColumn("seed_number", digits_number("seed"))
+    return field.groupBy("season").cogroup(odds.groupBy("season")).applyInPandas(
+        _play_season, "season int, game_round int, game_slot string, team_1 long, team_2 long, "
+                      "p double, winner long")
+
+
+def _survive_season(meetings: pd.DataFrame) -> pd.DataFrame:
+    """Chance of each team of one season to be in after every round."""
+    season = int(meetings["season"].iloc[0])
+    chance = dict.fromkeys(meetings["team_id"].astype(int), 1.0)
+    pairs = meetings.dropna(subset=["opponent"])
+    rows = []
+    for rnd in range(7):
+        now = pairs[pairs["game_round"] == rnd]
+        part = now["opponent"].astype(int).map(chance) * now["beats"]
+        won = part.groupby(now["team_id"].astype(int)).sum()
+        chance = {t: c * won[t] if t in won.index else c for t, c in chance.items()}
+        rows += [(season, t, rnd, float(c)) for t, c in chance.items()]
+    return pd.DataFrame(rows, columns=["season", "team_id", "game_round", "chance"])
+
+
+def title_odds(seeds: DataFrame, slots: DataFrame, odds: DataFrame) -> DataFrame:
+    """Chance of every team to survive each round over all opponents it may meet there.
+
+    An unknown probability counts as one half.  Grouped by season as in
+    ``fill_bracket``.
+    """
+    p = F.coalesce("p", F.lit(0.5))
+    beats = odds.select("season", F.explode(F.array(
+        F.struct(F.col("team_1").alias("team_id"), F.col("team_2").alias("opponent"),
+                 p.alias("beats")),
+        F.struct(F.col("team_2").alias("team_id"), F.col("team_1").alias("opponent"),
+                 (1 - p).alias("beats")))).alias("_b")).select("season", "_b.*")
+    meet = earliest_meeting(seeded_slots(slots, seeds)).select(
+        "season", F.col("team_1").alias("team_id"), F.col("team_2").alias("opponent"), "game_round")
+    meetings = meet.join(beats, ["season", "team_id", "opponent"])
+    field = seeds.select("season", "team_id").distinct()
+    return field.join(meetings, ["season", "team_id"], "left").groupBy("season").applyInPandas(
+        _survive_season, "season int, team_id long, game_round int, chance double")
+
+
 # ------------------------------------------------------------------ jobs
 
 def _tables(spark: SparkSession, root: str):
@@ -260,3 +344,13 @@ def run_matchup_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def run_predict_matchups(spark: SparkSession, root: str) -> DataFrame:
     games, seeds, slots = _tables(spark, root)
     return predict_matchups(games, seeds, slots, table_weights(read_table(spark, root, "network_weights")))
+
+
+def run_fill_bracket(spark: SparkSession, root: str) -> DataFrame:
+    _, seeds, slots = _tables(spark, root)
+    return fill_bracket(seeds, slots, favoured_odds(run_network_scores(spark, root), seeds))
+
+
+def run_title_odds(spark: SparkSession, root: str) -> DataFrame:
+    _, seeds, slots = _tables(spark, root)
+    return title_odds(seeds, slots, favoured_odds(run_network_scores(spark, root), seeds))

@@ -10,7 +10,7 @@ WITH codes(raw, code) AS (VALUES ('AMB', 'AMB'), ('BRP', 'BRP'), ('CHB', 'CHB'),
     ('FOX', 'FOX'), ('GRY', 'GRY'), ('HGM', 'HGM'), ('DRW', 'DRF'), ('HB', 'HBY'),
     ('JF', 'JUF'), ('KPO', 'KPT')),
 latest AS (
-    SELECT * FROM stat_pages WHERE kind = 'coach'
+    SELECT * FROM (FROM stat_pages UNION ALL FROM page_updates) WHERE kind = 'coach'
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
 ), t AS (
     SELECT page_id, season, regexp_extract(html, '(?is)<table\b[^>]*>(.*?)</table>', 1) AS tab
@@ -46,7 +46,7 @@ latest AS (
                    '&#x27;', ''''), '&apos;', ''''), '&amp;', '&'), '^\s+|\s+$', '', 'g')) AS cells
     FROM body
 ), coach_rows AS (
-    SELECT season, cells[1] AS coach,
+    SELECT page_id, row_no, season, cells[1] AS coach,
            (SELECT code FROM codes WHERE raw = upper(trim(cells[2]))) AS team,
            TRY_CAST(regexp_replace(cells[3], '^\s+|\s+$', '', 'g') AS INTEGER) AS season_g,
            TRY_CAST(regexp_replace(cells[4], '^\s+|\s+$', '', 'g') AS INTEGER) AS season_w,
@@ -69,16 +69,22 @@ latest AS (
            TRY_CAST(regexp_replace(cells[21], '^\s+|\s+$', '', 'g') AS INTEGER) AS po_career_g,
            TRY_CAST(regexp_replace(cells[22], '^\s+|\s+$', '', 'g') AS INTEGER) AS po_career_w,
            TRY_CAST(regexp_replace(cells[23], '^\s+|\s+$', '', 'g') AS INTEGER) AS po_career_l,
-           lower(coalesce(cells[list_position(headers, 'Remark')], '')) AS r
+           lower(coalesce(cells[list_position(headers, 'Remark')], '')) AS r,
+           nullif(regexp_extract(coalesce(cells[list_position(headers, 'Remark')], ''), '^\s*(\S+)', 1), '') AS word
     FROM tables
+), words AS (
+    SELECT page_id, word, row_number() OVER (PARTITION BY page_id ORDER BY min(row_no)) AS code
+    FROM coach_rows WHERE word IS NOT NULL GROUP BY page_id, word
 ), ranged AS (
-    SELECT *, TRY_CAST(regexp_extract(r, '(\d+)', 1) AS INTEGER) AS n FROM coach_rows
+    SELECT c.*, coalesce(code, 0) AS remark, TRY_CAST(regexp_extract(r, '(\d+)', 1) AS INTEGER) AS n
+    FROM coach_rows c LEFT JOIN words USING (page_id, word)
 ), weeks AS (
     SELECT ranged.*, CAST(w.week AS INTEGER) AS week
     FROM ranged, range(
         CASE WHEN contains(r, 'interim') AND n IS NOT NULL THEN n + 1 ELSE 1 END,
         CASE WHEN contains(r, 'interim') AND n IS NOT NULL THEN 22
              WHEN contains(r, 'fired') AND n IS NOT NULL THEN n ELSE 22 END + 1) AS w(week)
+    QUALIFY row_number() OVER (PARTITION BY season, w.week, team, coach ORDER BY row_no, page_id) = 1
 ), prev AS (
     SELECT * REPLACE (season + 1 AS season) FROM weeks
 ), tier1 AS (
@@ -87,7 +93,7 @@ latest AS (
 ), tier2 AS (
     SELECT * FROM prev
     QUALIFY row_number() OVER (PARTITION BY season, week, coach
-                               ORDER BY team NULLS FIRST, season_g NULLS FIRST, season_w NULLS FIRST, season_l NULLS FIRST, season_t NULLS FIRST, w_team_g NULLS FIRST, w_team_w NULLS FIRST, w_team_l NULLS FIRST, w_team_t NULLS FIRST, career_g NULLS FIRST, career_w NULLS FIRST, career_l NULLS FIRST, career_t NULLS FIRST, playoffs_g NULLS FIRST, playoffs_w NULLS FIRST, playoffs_l NULLS FIRST, po_w_team_g NULLS FIRST, po_w_team_w NULLS FIRST, po_w_team_l NULLS FIRST, po_career_g NULLS FIRST, po_career_w NULLS FIRST, po_career_l NULLS FIRST) = 1
+                               ORDER BY team NULLS LAST, season_g NULLS FIRST, season_w NULLS FIRST, season_l NULLS FIRST, season_t NULLS FIRST, w_team_g NULLS FIRST, w_team_w NULLS FIRST, w_team_l NULLS FIRST, w_team_t NULLS FIRST, career_g NULLS FIRST, career_w NULLS FIRST, career_l NULLS FIRST, career_t NULLS FIRST, playoffs_g NULLS FIRST, playoffs_w NULLS FIRST, playoffs_l NULLS FIRST, po_w_team_g NULLS FIRST, po_w_team_w NULLS FIRST, po_w_team_l NULLS FIRST, po_career_g NULLS FIRST, po_career_w NULLS FIRST, po_career_l NULLS FIRST) = 1
 ), carried AS (
     SELECT w.season, w.week, w.team, w.coach,
            coalesce(CASE WHEN t1.coach IS NOT NULL THEN t1.season_w ELSE t2.season_w END, 0)
@@ -96,11 +102,13 @@ latest AS (
                AS prev_season_l,
            coalesce(CASE WHEN t1.coach IS NOT NULL THEN t1.career_w ELSE t2.career_w END, 0)
                AS prev_career_w,
+           coalesce(CASE WHEN t1.coach IS NOT NULL THEN t1.remark ELSE t2.remark END, 0)
+               AS prev_remark,
            CASE WHEN t1.coach IS NOT NULL THEN 1 ELSE 0 END AS same_team
     FROM weeks w
     LEFT JOIN tier1 t1 ON t1.season = w.season AND t1.week = w.week AND t1.coach = w.coach
                       AND t1.team = w.team
     LEFT JOIN tier2 t2 ON t2.season = w.season AND t2.week = w.week AND t2.coach = w.coach
 )
-SELECT season, week, team, coach, prev_season_w, prev_season_l, prev_career_w, same_team
+SELECT season, week, team, coach, prev_season_w, prev_season_l, prev_career_w, prev_remark, same_team
 FROM carried

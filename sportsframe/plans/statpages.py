@@ -7,7 +7,7 @@ team codes.  Season, week and season type come from page metadata.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sportsframe.functions import injuries as inj
@@ -272,28 +272,39 @@ def run_salaries(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ coaches
 
-def coach_rows(pages: DataFrame) -> DataFrame:
-    """One row per coach-season-team from the latest coach page of each season (before carry)."""
-    pg = P.latest_fetch(pages.where(F.col("kind") == "coach"))
-    rows = grouped_rows(pg, ("season",))
-    cells = F.col("cells")
-    first, last = remark_weeks(P.cell_named("names", "cells", "Remark"))
-    record = [_int(F.try_element_at(cells, F.lit(i + 3))).alias(n)
-              for i, n in enumerate(COACH_RECORD)]
-    return rows.select(
-        "season", F.element_at(cells, 1).alias("coach"),
-        canonical_team(F.element_at(cells, 2)).alias("team"),
-        *record,
-        P.cell_named("names", "cells", "Remark").alias("remark"),
-        first.alias("first_week"), last.alias("last_week"),
+def remark_codes(rows: DataFrame) -> DataFrame:
+    """Code each remark by its first word, numbered from 1 as the words first appear on a page; blank is 0."""
+    word = F.nullif(F.regexp_extract(F.coalesce("remark", F.lit("")), r"(?U)^\s*(\S+)", 1), F.lit(""))
+    same_word = Window.partitionBy("page_id", "_word")
+    page = Window.partitionBy("page_id").orderBy(F.col("_first").asc_nulls_last())
+    return (
+        rows.withColumn("_word", word)
+        .withColumn("_first", F.when(F.col("_word").isNotNull(), F.min("row_no").over(same_word)))
+        .withColumn("remark", F.when(F.col("_word").isNull(), 0).otherwise(F.dense_rank().over(page)))
+        .drop("_word", "_first")
     )
 
 
 def coach_week_rows(pages: DataFrame) -> DataFrame:
-    """Coach rows expanded to one row per week in charge."""
-    rows = coach_rows(pages)
-    keep = [c for c in rows.columns if c not in ("first_week", "last_week")]
-    return rows.select(*keep, F.explode(week_range("first_week", "last_week")).alias("week"))
+    """One row per week in charge, coach and team, from the latest fetch of each coach page.
+
+    A coach listed twice for a week and team counts by the upper row.
+    """
+    pg = P.latest_fetch(pages.where(F.col("kind") == "coach"))
+    cells = F.col("cells")
+    remark = P.cell_named("names", "cells", "Remark")
+    first, last = remark_weeks(remark)
+    record = [_int(F.try_element_at(cells, F.lit(i + 3))).alias(n)
+              for i, n in enumerate(COACH_RECORD)]
+    rows = remark_codes(grouped_rows(pg, ("season",)).select(
+        "page_id", "row_no", "season", F.element_at(cells, 1).alias("coach"),
+        canonical_team(F.element_at(cells, 2)).alias("team"), *record, remark.alias("remark"),
+        week_range(first, last).alias("_weeks")))
+    weeks = rows.withColumn("week", F.explode("_weeks"))
+    keys = ["season", "week", "coach", "team"]
+    values = [*COACH_RECORD, "remark"]
+    upper = weeks.groupBy(*keys).agg(F.min(F.struct("row_no", "page_id", *values)).alias("_r"))
+    return upper.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
 def carry_prior_season(
@@ -303,7 +314,7 @@ def carry_prior_season(
     """Replace measures with the matching row of the previous period.
 
     Tier one matches every key; tier two matches the ``fallback`` keys and
-    takes the row with the lowest ``order`` value.  The matched row supplies
+    takes the row with the lowest ``order`` value (a null one last).  The matched row supplies
     all measures as one struct (no per-column mixing); no match gives zeros.
     ``same_<order>`` is 1 only when the tier-one match was found.  Both
     tiers are equi-joins on ``period - 1``, so a gap year is never bridged.
@@ -319,7 +330,8 @@ def carry_prior_season(
     source, measures_col = (
         (tier1, "_t1") if set(keys) == set(fallback) | {order} else (prev, "_m"))
     tier2 = source.groupBy(*fallback).agg(
-        F.min(F.struct(F.col(order).alias("_o"), F.col(measures_col).alias("_m"))).alias("_t2")
+        F.min(F.struct(F.col(order).isNull().alias("_n"), F.col(order).alias("_o"),
+                       F.col(measures_col).alias("_m"))).alias("_t2")
     )
     base = rows.drop(*measures)
     out = base.join(tier1, keys, "left").join(tier2, fallback, "left")
@@ -332,25 +344,24 @@ def carry_prior_season(
 
 
 def coach_weeks(pages: DataFrame) -> DataFrame:
-    """The coach of each team-week with the coach's previous-season record."""
-    weeks = coach_week_rows(pages).drop("remark")
+    """The coach of each team-week with the coach's record and remark of the season before."""
+    measures = [*COACH_RECORD, "remark"]
     carried = carry_prior_season(
-        weeks, ["season", "week", "coach", "team"], ["season", "week", "coach"], "team",
-        COACH_RECORD,
-    )
-    lead = ["season", "week", "team", "coach"]
-    renamed = carried.select(
-        *lead,
-        F.col("season_w").alias("prev_season_w"), F.col("season_l").alias("prev_season_l"),
-        F.col("career_w").alias("prev_career_w"), F.col("same_team"),
-        *[F.col(m).alias(f"prev_{m}") for m in COACH_RECORD
-          if m not in ("season_w", "season_l", "career_w")],
-    )
-    return renamed
+        coach_week_rows(pages), ["season", "week", "coach", "team"], ["season", "week", "coach"],
+        "team", measures)
+    lead = ["season_w", "season_l", "career_w", "remark"]
+    return carried.select(
+        "season", "week", "team", "coach", *[F.col(m).alias(f"prev_{m}") for m in lead],
+        "same_team", *[F.col(m).alias(f"prev_{m}") for m in measures if m not in lead])
+
+
+def updated_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The stored pages together with their later fetches."""
+    return read_table(spark, root, "stat_pages").unionByName(read_table(spark, root, "page_updates"))
 
 
 def run_coach_weeks(spark: SparkSession, root: str) -> DataFrame:
-    return coach_weeks(read_table(spark, root, "stat_pages"))
+    return coach_weeks(updated_pages(spark, root))
 
 
 def run_carry_prior_season(spark: SparkSession, root: str) -> DataFrame:

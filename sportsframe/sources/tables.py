@@ -81,11 +81,17 @@ SCHEMAS: dict[str, T.StructType] = {
          ("tomlinson_wet", S), ("awd_sire", S), ("awd_dams_sire", S), ("dosage_index", S),
          ("kd_place", I)]
     ),
+    "review_fixes": _struct(
+        [("fix_id", L), ("season", I), ("week", I), ("player_id", S), ("action", S),
+         ("field", S), ("value", D), ("reviewed_at", TS)]
+    ),
     "documents": _struct(
         [("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)]
     ),
 }
 
+SCHEMAS["page_updates"] = SCHEMAS["stat_pages"]
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a landed table below a data root."""

@@ -10,7 +10,7 @@ import duckdb
 PROJECT_TABLES = [
     "player_stats", "rosters", "depth_charts", "schedules", "line_ranks", "stat_pages",
     "cbb_teams", "cbb_games", "cbb_seeds", "seed_slots", "network_weights", "scoreboard", "race_entries",
-    "documents",
+    "documents", "page_updates", "review_fixes",
 ]
 
 
