@@ -358,7 +358,9 @@ def test_carry_prior_season_matches_brute_force(spark):
         if same:
             m, flag = key_min(same, lambda r: (r[4], r[5])), 1
         elif prev:
-            m, flag = key_min(prev, lambda r: (r[3], r[4], r[5])), 0
+            # A row without a team is taken only when no row has one.
+            m, flag = min(prev, key=lambda r: (r[3] is None, r[3] or "", r[4] is not None, r[4] or 0,
+                                               r[5])), 0
         else:
             m, flag = None, 0
         w, l_ = (0, 0) if m is None else (m[4] if m[4] is not None else 0,
