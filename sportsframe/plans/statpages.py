@@ -32,9 +32,8 @@ COACH_RECORD = ["season_g", "season_w", "season_l", "season_t",
                 "po_career_g", "po_career_w", "po_career_l"]
 
 
-def _pages(spark: SparkSession, root: str, kinds: list[str], latest: bool = True) -> DataFrame:
-    pages = read_table(spark, root, "stat_pages").where(F.col("kind").isin(kinds))
-    return P.latest_fetch(pages) if latest else pages
+def _pages(spark: SparkSession, root: str, kinds: list[str]) -> DataFrame:
+    return read_table(spark, root, "stat_pages").where(F.col("kind").isin(kinds))
 
 
 def _int(c) -> F.Column:
@@ -48,7 +47,7 @@ def _dbl(c) -> F.Column:
 # ------------------------------------------------------------------ generic extracts
 
 def run_extract_page_tables(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root, ["kicker", "defense", "salary"], latest=False)
+    pages = _pages(spark, root, ["kicker", "defense", "salary"])
     return P.extract_page_tables(pages).select("page_id", "row_no", "headers", "cells")
 
 
@@ -59,16 +58,16 @@ def grouped_rows(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def run_extract_grouped_table(spark: SparkSession, root: str) -> DataFrame:
-    pages = _pages(spark, root, ["coach", "downs"], latest=False)
+    pages = _pages(spark, root, ["coach", "downs"])
     return grouped_rows(pages).select("page_id", "row_no", "names", "cells")
 
 
 def run_extract_div_grid(spark: SparkSession, root: str) -> DataFrame:
-    return P.extract_div_grid(_pages(spark, root, ["injury"], latest=False))
+    return P.extract_div_grid(_pages(spark, root, ["injury"]))
 
 
 def run_extract_embedded_records(spark: SparkSession, root: str) -> DataFrame:
-    return P.extract_embedded_records(_pages(spark, root, ["injury_live"], latest=False))
+    return P.extract_embedded_records(_pages(spark, root, ["injury_live"]))
 
 
 # ------------------------------------------------------------------ cell parsers
@@ -80,12 +79,12 @@ def name_team_cells(tables: DataFrame) -> DataFrame:
 
 
 def run_split_name_team(spark: SparkSession, root: str) -> DataFrame:
-    tables = P.extract_page_tables(_pages(spark, root, ["kicker", "defense"], latest=False))
+    tables = P.extract_page_tables(_pages(spark, root, ["kicker", "defense"]))
     return name_team_cells(tables)
 
 
 def run_strip_glued_suffix(spark: SparkSession, root: str) -> DataFrame:
-    rows = grouped_rows(_pages(spark, root, ["downs"], latest=False))
+    rows = grouped_rows(_pages(spark, root, ["downs"]))
     return rows.select("page_id", "row_no",
                        cut_glued_suffix(F.element_at("cells", 1)).alias("team_name"))
 
@@ -96,7 +95,7 @@ def coach_remark_ranges(rows: DataFrame) -> DataFrame:
 
 
 def run_remark_week_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return coach_remark_ranges(grouped_rows(_pages(spark, root, ["coach"], latest=False)))
+    return coach_remark_ranges(grouped_rows(_pages(spark, root, ["coach"])))
 
 
 def expand_week_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
@@ -160,7 +159,7 @@ def salary_amounts(tables: DataFrame) -> DataFrame:
 
 
 def run_clean_amounts(spark: SparkSession, root: str) -> DataFrame:
-    tables = P.extract_page_tables(_pages(spark, root, ["salary"], latest=False))
+    tables = P.extract_page_tables(_pages(spark, root, ["salary"]))
     return salary_amounts(tables)
 
 
@@ -173,9 +172,9 @@ def kicker_weeks(pages: DataFrame, rosters: DataFrame) -> DataFrame:
     at or before the page week (the earliest row when all are later); a
     player missing from the roster keeps the page's code, made canonical.
     """
-    pg = P.latest_fetch(pages.where(F.col("kind") == "kicker")).where(
-        F.col("week").between(1, 22))
-    tables = P.extract_page_tables(pg, ["season", "week"])
+    pg = pages.where(F.col("kind") == "kicker")
+    tables = P.of_latest_fetch(
+        P.extract_page_tables(pg.where(F.col("week").between(1, 22)), ["season", "week"]), pg)
     name, code = split_name_code(P.cell_named("headers", "cells", "Player"))
     rows = tables.select(
         "page_id", "row_no", "season", "week", name.alias("player_name"),
@@ -215,8 +214,8 @@ def run_kicker_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 def defense_weeks(pages: DataFrame) -> DataFrame:
     """Team-defence rows per season and week; a team repeated on a page keeps its lowest Rank."""
-    pg = P.latest_fetch(pages.where(F.col("kind") == "defense"))
-    t = P.extract_page_tables(pg, ["season", "week"])
+    pg = pages.where(F.col("kind") == "defense")
+    t = P.of_latest_fetch(P.extract_page_tables(pg, ["season", "week"]), pg)
     _, code = split_name_code(P.cell_named("headers", "cells", "Player"))
 
     def cell(h):
@@ -245,8 +244,8 @@ def run_defense_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 def salaries(pages: DataFrame) -> DataFrame:
     """Contract measures per player; a player listed twice keeps the greatest total value."""
-    pg = P.latest_fetch(pages.where(F.col("kind") == "salary"))
-    t = P.extract_page_tables(pg)
+    pg = pages.where(F.col("kind") == "salary")
+    t = P.of_latest_fetch(P.extract_page_tables(pg), pg)
 
     def cell(h):
         return P.cell_named("headers", "cells", h)
@@ -290,13 +289,13 @@ def coach_week_rows(pages: DataFrame) -> DataFrame:
 
     A coach listed twice for a week and team counts by the upper row.
     """
-    pg = P.latest_fetch(pages.where(F.col("kind") == "coach"))
+    pg = pages.where(F.col("kind") == "coach")
     cells = F.col("cells")
     remark = P.cell_named("names", "cells", "Remark")
     first, last = remark_weeks(remark)
     record = [_int(F.try_element_at(cells, F.lit(i + 3))).alias(n)
               for i, n in enumerate(COACH_RECORD)]
-    rows = remark_codes(grouped_rows(pg, ("season",)).select(
+    rows = remark_codes(P.of_latest_fetch(grouped_rows(pg, ("season",)), pg).select(
         "page_id", "row_no", "season", F.element_at(cells, 1).alias("coach"),
         canonical_team(F.element_at(cells, 2)).alias("team"), *record, remark.alias("remark"),
         week_range(first, last).alias("_weeks")))
@@ -378,8 +377,8 @@ DOWN_FIELDS = [("tot_fds", 2, "int"), ("rush_fds", 3, "int"), ("pass_fds", 4, "i
 
 def down_stats(pages: DataFrame) -> DataFrame:
     """Previous season's down statistics per team; zeros for a team without a previous row."""
-    pg = P.latest_fetch(pages.where(F.col("kind") == "downs"))
-    rows = grouped_rows(pg, ("season",))
+    pg = pages.where(F.col("kind") == "downs")
+    rows = P.of_latest_fetch(grouped_rows(pg, ("season",)), pg)
     cells = F.col("cells")
     vals = rows.select(
         "season",
@@ -410,9 +409,9 @@ def injury_reports(pages: DataFrame) -> DataFrame:
 
     Post-season archive weeks restart at 1 on the pages and are numbered 18 + n.
     """
-    latest = P.latest_fetch(pages.where(F.col("kind").isin("injury", "injury_live")))
+    pg = pages.where(F.col("kind").isin("injury", "injury_live"))
     carry = ["season", "week", "season_type", "fetched_at"]
-    grid = P.extract_div_grid(latest.where(F.col("kind") == "injury"), carry=carry)
+    grid = P.extract_div_grid(pg.where(F.col("kind") == "injury"), carry=carry)
     archive = grid.select(
         "season",
         (F.col("week") + F.when(F.col("season_type") == "POST", 18).otherwise(0)).alias("week"),
@@ -424,7 +423,7 @@ def injury_reports(pages: DataFrame) -> DataFrame:
         inj.game_status_code("game").alias("game_status"),
         F.lit("archive").alias("source"), "fetched_at", "page_id", "row_no",
     )
-    recs = P.extract_embedded_records(latest.where(F.col("kind") == "injury_live"), carry=carry)
+    recs = P.extract_embedded_records(pg.where(F.col("kind") == "injury_live"), carry=carry)
     game, practice = inj.live_status_codes("status")
     live = recs.select(
         "season", "week", "player_name", "position",
@@ -434,7 +433,7 @@ def injury_reports(pages: DataFrame) -> DataFrame:
         F.lit("live").alias("source"), "fetched_at", "page_id",
         F.col("rec_no").alias("row_no"),
     )
-    both = archive.unionByName(live)
+    both = P.of_latest_fetch(archive.unionByName(live), pg)
     keys = ["season", "week", "player_name", "position"]
     values = ["injury_code", "wed", "thu", "fri", "game_status", "source"]
     best = both.groupBy(*keys).agg(F.max(F.struct(

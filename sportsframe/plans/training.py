@@ -8,7 +8,7 @@ statistics) are small per-position aggregates joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,16 +53,13 @@ def team_context(
     return out.select(*lead, *extra)
 
 
-def training_table(
+def joined_rows(
     history: DataFrame, experience: DataFrame, injuries: DataFrame, salaries: DataFrame,
     context: DataFrame,
 ) -> DataFrame:
-    """Player-week training rows: history with experience, injuries, salaries and team context.
+    """Player-weeks with experience, injuries, salaries and team context; injury misses are 0.
 
-    Null policy: injury misses are 0; salary misses take the mean of the
-    column over the joined rows of the same position (so weighted by weeks
-    played); missing age or tenure take the exact median of the position's
-    rows; context misses stay null.
+    The rows are stored once, as fills are fitted on them before they are filled.
     """
     h = history.alias("h")
     exp = experience.select(
@@ -94,9 +91,16 @@ def training_table(
     j = j.drop("e_season", "e_name", "e_pos", "i_season", "i_week", "i_name", "i_pos",
                "s_name", "s_pos", "c_season", "c_week", "c_team")
     j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in INJURY_CODES})
-    # The joined rows feed both the fills and the result.
-    j = staged(j, "training_rows")
-    fills = j.groupBy("position_group").agg(
+    return staged(j, "training_rows")
+
+
+def fill_rows(j: DataFrame, fit_on: Column | None = None) -> DataFrame:
+    """Fill missing salaries by their position's mean, missing age and tenure by its exact median.
+
+    Both are taken over the joined rows, so weighted by weeks played;
+    ``fit_on`` limits them to some rows.  Context misses stay null.
+    """
+    fills = (j if fit_on is None else j.where(fit_on)).groupBy("position_group").agg(
         *[F.avg(m).alias(f"_mean_{m}") for m in SALARY_MEASURES],
         F.median("age").alias("_med_age"), F.median("tenure").alias("_med_tenure"),
     )
@@ -112,6 +116,14 @@ def training_table(
     return j.select(*lead, *[c for c in j.columns if c not in lead])
 
 
+def training_table(
+    history: DataFrame, experience: DataFrame, injuries: DataFrame, salaries: DataFrame,
+    context: DataFrame,
+) -> DataFrame:
+    """Player-week training rows, joined and filled over all seasons."""
+    return fill_rows(joined_rows(history, experience, injuries, salaries, context))
+
+
 def with_split(table: DataFrame) -> DataFrame:
     """split = 'test' for the last season present, else 'train'."""
     last = table.agg(F.max("season")).first()[0]
@@ -155,10 +167,12 @@ def build_team_context(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_training_table(spark: SparkSession, root: str) -> DataFrame:
+def build_joined_rows(spark: SparkSession, root: str, stats: str = "player_stats") -> DataFrame:
+    """The joined player-weeks of the weekly feed named ``stats``."""
     pages = read_table(spark, root, "stat_pages")
-    return training_table(
-        players.run_player_history(spark, root),
+    weeks = players.player_weeks(read_table(spark, root, stats), read_table(spark, root, "depth_charts"))
+    return joined_rows(
+        players.player_history(weeks),
         rosters.player_experience(read_table(spark, root, "rosters")),
         statpages.injury_reports(pages),
         statpages.salaries(pages),
@@ -166,6 +180,10 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_training_table(spark: SparkSession, root: str) -> DataFrame:
+    return fill_rows(build_joined_rows(spark, root))
+
+
 def run_team_context(spark: SparkSession, root: str) -> DataFrame:
     return build_team_context(spark, root)
 

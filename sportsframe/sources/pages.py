@@ -55,6 +55,17 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     return latest_rows(pages, ["url"], [F.col("fetched_at"), F.col("page_id")])
 
 
+def of_latest_fetch(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Of rows extracted from ``pages``, those of each url's latest fetch.
+
+    The choice reads only urls, times and ids, and is joined to the extracted
+    rows, so whole pages are parsed where they lie and never shuffled.  The
+    join is an inner one because a semi join would be moved below the parsing.
+    """
+    latest = latest_fetch(pages.select("url", "fetched_at", "page_id")).select("page_id").distinct()
+    return rows.join(latest, "page_id")
+
+
 def table_rows(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Body rows of each page's first table: (page_id, row_no, header_rows, cells, *carry).
 

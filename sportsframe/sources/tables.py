@@ -91,6 +91,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 SCHEMAS["page_updates"] = SCHEMAS["stat_pages"]
+SCHEMAS["steady_stats"] = SCHEMAS["player_stats"]
 
 
 def table_path(root: str, name: str) -> str:
