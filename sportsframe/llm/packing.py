@@ -129,7 +129,7 @@ def pack_documents(docs: DataFrame, size: int = SEQUENCE_TOKENS, max_documents:
     they come; other columns are ignored.
     """
     capacity = (size, max_documents or size, max_attention or float(size) ** 2)
-    if capacity[2] < size ** 2 and capacity[2] < 1:
+    if capacity[2] < 1:
         raise ValueError("max_attention must hold at least one token")
     longest = min(size, int(capacity[2] ** 0.5))
     pieces = stage(token_pieces(docs, longest, id_col, text_col, folder), "token-pieces")
