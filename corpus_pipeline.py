@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,11 @@ from sportsframe.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language the corpus has labels for: null, without letters, or undecided."""
+    """Drop documents that are in no language: those whose text is null or has no letter."""
     langs, probs = fit_languages(docs)
-    found = predict_languages(docs, langs, probs)
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < 0.5))
+    if not langs:  # without labels every text with a letter counts as one unnamed language
+        langs, probs = ["unnamed"], np.ones((len(probs), 1))
+    rejected = predict_languages(docs, langs, probs).where(F.col("lang_pred") == "und")
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,7 +1,7 @@
 """The corpus pipeline on made-up documents; the credential is invented."""
 
 import corpus_pipeline
-from tests.llm.helpers import DOCS
+from tests.llm.helpers import DOCS, docs as table_of
 
 
 def test_each_stage_keeps_what_it_should(spark, tmp_path):
@@ -24,3 +24,11 @@ def test_each_stage_keeps_what_it_should(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_language_stage_drops_only_texts_without_letters(spark, tmp_path):
+    # Made-up texts: the last four are as likely in any of the three languages, or have no letter.
+    texts = ["taxi hotel", "taxi hotel", "taxi hotel", "taxi", "hotel", "12 !?", None]
+    for langs in (["de", "en", "fr", None, None, None, None], [None] * 7):
+        kept = corpus_pipeline.keep_known_languages(spark, table_of(spark, texts, langs=langs), str(tmp_path))
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]
