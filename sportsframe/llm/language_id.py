@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sportsframe.llm.common import read_table, stage, text_slices, tokenizer_file
 
-SAMPLE_DOCUMENTS = 5_000
+SAMPLE_DOCUMENTS = 5_000  # of each language
 EM_ROUNDS = 3
 REMEMBERED_WORDS = 200_000
 OTHER = 1e-7  # probability of a character as a piece of its own, at least
@@ -125,14 +125,18 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
                   sample_documents: int = SAMPLE_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Language names and the piece probabilities of each, from labelled documents.
 
-    Fits on about ``sample_documents`` rows, drawn by a hash of the id among
-    all with a label and a text.  Per round only expected counts reach the
-    driver: vocabulary size times the number of languages.
+    Fits on about ``sample_documents`` rows of each language, drawn by a hash
+    of the id among all with a text; a language with fewer gives all it has,
+    so a rare one is learned however large the table is.  Per round only
+    expected counts reach the driver: vocabulary size times the number of
+    languages.
     """
     model_file = model_file or tokenizer_file("piece_bpe_32k.model")
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, sample_documents / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    known = known.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
+                         F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1 << 52)).alias("draw"))
+    bars = known.groupBy("lang").agg((sample_documents / F.count("*") * (1 << 52)).alias("bar"))
+    known = known.join(F.broadcast(bars), "lang").where("draw < bar")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -142,8 +146,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
             for lang, found in ((lang, found) for lang, found in words.items() if found):
                 yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
-    counted = known.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    counted = counted.mapInPandas(count, "lang string, word string, n long")
+    counted = known.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
     table = stage(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     langs = sorted(r.lang for r in table.select("lang").distinct().collect())
     words = table.groupBy("word").pivot("lang", langs).sum("n").fillna(0) if langs else table

@@ -52,3 +52,12 @@ def test_odd_texts_and_empty_tables(spark):
     assert nothing == []
     assert {r.lang_pred for r in language_id.predict_languages(odd, nothing, probs).collect()} == {"und"}
     assert language_id.predict_languages(none, langs, probs).count() == 0
+
+
+def test_rare_language_is_learned_from_a_bounded_sample(spark):
+    texts = ["the cat and the dog"] * 3000 + ["le chat et le chien"] * 3
+    labelled = docs(spark, texts, langs=["en"] * 3000 + ["fr"] * 3)
+    langs, probs = language_id.fit_languages(labelled, sample_documents=30)
+    assert langs == ["en", "fr"]
+    got = language_id.predict_languages(docs(spark, ["le chien", "the dog"]), langs, probs).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {0: "fr", 1: "en"}
