@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportsframe.llm.common import read_table, stage
+from sportsframe.llm.common import drop_rows, read_table, stage
 from sportsframe.llm.exact_dedup import drop_exact_copies
 from sportsframe.llm.language_id import fit_languages, predict_languages
 from sportsframe.llm.packing import pack_documents
@@ -26,8 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     langs, probs = fit_languages(docs)
     if not langs:  # without labels every text with a letter counts as one unnamed language
         langs, probs = ["unnamed"], np.ones((len(probs), 1))
-    rejected = predict_languages(docs, langs, probs).where(F.col("lang_pred") == "und")
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return drop_rows(docs, predict_languages(docs, langs, probs, digest=True).where(F.col("lang_pred") == "und"))
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,18 @@ def text_or_empty(col: str) -> Column:
     return F.coalesce(F.col(col).cast("string"), F.lit(""))
 
 
+def drop_rows(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that are not in ``found``, by its ``doc_id`` and ``text_sha256``.
+
+    Rows that share an id but not the text are told apart.
+    """
+    found = found.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha")).distinct()
+    rows = docs.withColumns({"__own": F.col(id_col).cast("long"),
+                             "__text": F.sha2(text_or_empty(text_col), 256)})
+    same = F.col("__own").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__sha"))
+    return rows.join(found, same, "left_anti").drop("__own", "__text")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public vocabulary file; the folder defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -175,11 +175,12 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
 
 
 def predict_languages(docs: DataFrame, langs: list[str], probs: np.ndarray, id_col: str = "doc_id",
-                      text_col: str = "text", model_file: str | None = None) -> DataFrame:
+                      text_col: str = "text", model_file: str | None = None, digest: bool = False) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the posterior probability, of every text.
 
     A null text or one without a letter gets ``und`` and score 0, as does every
     text when no language was learned.  Ties go to the first name in order.
+    With ``digest`` each row also has its ``text_sha256``.
     """
     model_file = model_file or tokenizer_file("piece_bpe_32k.model")
 
@@ -206,12 +207,15 @@ def predict_languages(docs: DataFrame, langs: list[str], probs: np.ndarray, id_c
                 chance = np.exp(total - total.max())
                 pred.append(langs[int(total.argmax())])
                 score.append(float(chance.max() / chance.sum()))
-            yield pa.record_batch([b.column(0), pa.array(pred, pa.string()), pa.array(score, pa.float64())],
-                                  names=["doc_id", "lang_pred", "score"])
+            yield pa.record_batch([b.column(0), pa.array(pred, pa.string()), pa.array(score, pa.float64()),
+                                   *b.columns[2:]], names=["doc_id", "lang_pred", "score", *b.schema.names[2:]])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double"
+    if digest:
+        rows, schema = rows.withColumn("text_sha256", F.sha2("text", 256)), f"{schema}, text_sha256 string"
+    return rows.mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sportsframe.llm.common import connected_components, read_table, stage, text_or_empty
+from sportsframe.llm.common import connected_components, drop_rows, read_table, stage, text_or_empty
 
 BUCKET_ROWS = 2048
 _COUNT_BLOCK = 60_000
@@ -42,17 +42,23 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, of every row."""
+                 shingle_words: int = 3, digest: bool = False) -> DataFrame:
+    """``doc_id`` and ``bits``, the fingerprint as a signed long, of every row.
+
+    With ``digest`` each row also has its ``text_sha256``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             bits = [fingerprint(t.as_py(), shingle_words) for t in b.column(1)]
-            yield pa.record_batch([b.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))],
-                                  names=["doc_id", "bits"])
+            yield pa.record_batch([b.column(0), pa.array(np.array(bits, np.uint64).view(np.int64)), *b.columns[2:]],
+                                  names=["doc_id", "bits", *b.schema.names[2:]])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    schema = "doc_id long, bits long"
+    if digest:
+        rows, schema = rows.withColumn("text_sha256", F.sha2("text", 256)), f"{schema}, text_sha256 string"
+    return rows.mapInArrow(run, schema)
 
 
 def block_masks(max_bits: int, blocks: int) -> list[int]:
@@ -153,9 +159,15 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Columns stay as they were.  Rows with a null id belong to no group and stay.
+    Columns stay as they were.  Rows that share an id are documents of their
+    own if their texts differ.  Rows with a null id belong to no group and stay.
     """
-    groups = near_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__id")).distinct()
-    rows = docs.withColumn("__own", F.col(id_col).cast("long"))
-    return rows.join(copies, F.col("__own") == F.col("__id"), "left_anti").drop("__own")
+    prints = stage(fingerprints(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, digest=True),
+                   "fingerprints")
+    nodes = stage(prints.groupBy("bits").agg(F.min(F.struct("doc_id", "text_sha256")).alias("first")),
+                  "fingerprint-nodes")
+    # Fingerprints stand for themselves here: an id that comes twice would link what is not alike.
+    roots = connected_components(close_links(nodes.select(F.col("bits").alias("node"), "bits"), max_bits))
+    groups = nodes.join(roots, F.col("bits") == F.col("node"), "left").groupBy(F.coalesce("root", "bits"))
+    kept = groups.agg(F.min("first").alias("first")).select("first.*")
+    return drop_rows(docs, prints.join(kept, ["doc_id", "text_sha256"], "left_anti"), id_col, text_col)

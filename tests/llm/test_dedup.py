@@ -106,3 +106,12 @@ def test_one_document_of_each_near_group_stays(spark):
     kept = simhash.drop_near_copies(df)
     assert kept.columns == df.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_unique_text_stays_when_its_id_also_has_a_near_copy(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    df = docs(spark, [text, "other words here"]).union(docs(spark, [text + " end"], start=1))
+    df = df.union(docs(spark, [text + " more"]))
+    kept = simhash.drop_near_copies(df).collect()
+    assert len(kept) == 2 and {r.doc_id for r in kept} == {0, 1}
+    assert "other words here" in {r.text for r in kept}

@@ -32,3 +32,9 @@ def test_language_stage_drops_only_texts_without_letters(spark, tmp_path):
     for langs in (["de", "en", "fr", None, None, None, None], [None] * 7):
         kept = corpus_pipeline.keep_known_languages(spark, table_of(spark, texts, langs=langs), str(tmp_path))
         assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_language_stage_tells_rows_with_one_id_apart(spark, tmp_path):
+    table = table_of(spark, ["the cat", "a dog"]).union(table_of(spark, ["", None]))
+    kept = corpus_pipeline.keep_known_languages(spark, table, str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, "the cat"), (1, "a dog")]
