@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sportsframe.session import run_dir
@@ -97,3 +97,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         seen = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def part_sums(rows: DataFrame, group: str, part: str, values: list[str]) -> DataFrame:
+    """Per group and part, each value's sum over earlier parts (``before_``) and the whole group (``all_``).
+
+    ``part`` numbers runs of consecutive rows of a group.  Only one row per part
+    is gathered for a group, so a group may hold any share of all rows.
+    """
+    sums = rows.groupBy(group, part).agg(*[F.sum(v).alias(v) for v in values])
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select(group, part, *[c for v in values for c in (
+        F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"before_{v}"), F.sum(v).over(whole).alias(f"all_{v}"))])
+
+
+def running_sums(rows: DataFrame, parts: DataFrame, group: str, part: str, order: list[str],
+                 values: list[str]) -> DataFrame:
+    """The rows with all columns of ``parts``; ``before_`` becomes the sum over all earlier rows of the group."""
+    inside = Window.partitionBy(group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(parts, [group, part]).withColumns({
+        f"before_{v}": F.col(f"before_{v}") + F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
