@@ -1,7 +1,8 @@
 """Categorical codes, indicators, scaling and imputation fitted on the data.
 
-Every fitted quantity (a mean, a deviation, a median) is a small aggregate
-joined back to the rows.  Categorical vocabularies are numbered with the
+Every fitted quantity (a mean, a deviation, a median) has one row per group
+and is broadcast to the rows, so groups must be few, like positions or seasons,
+and a group of any size stays where it is.  Categorical vocabularies are numbered with the
 distributed global ordering and joined back too.
 """
 
@@ -83,7 +84,7 @@ def standardize(
         *[F.avg(c).alias(f"_m_{c}") for c in columns],
         *[F.stddev_pop(c).alias(f"_s_{c}") for c in columns],
     )
-    joined = df.join(stats, list(by), "left")
+    joined = df.join(F.broadcast(stats), list(by), "left")
     scored = joined.withColumns({
         f"{c}{suffix}": F.when(F.col(c).isNull(), F.lit(None).cast("double"))
         .when(F.coalesce(F.col(f"_s_{c}"), F.lit(0.0)) == 0, F.lit(0.0))
@@ -100,7 +101,7 @@ def impute_mean(df: DataFrame, column: str, by: Sequence[str], floor: bool = Fal
         stat = F.floor(stat).cast("double")
     means = df.groupBy(*by).agg(stat.alias("_fill"))
     return (
-        df.join(means, list(by), "left")
+        df.join(F.broadcast(means), list(by), "left")
         .withColumn(column, F.coalesce(F.col(column), F.col("_fill")))
         .drop("_fill")
     )
@@ -114,7 +115,7 @@ def impute_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """
     meds = df.groupBy(*by).agg(F.median(column).alias("_fill"))
     return (
-        df.join(meds, list(by), "left")
+        df.join(F.broadcast(meds), list(by), "left")
         .withColumn(column, F.coalesce(F.col(column), F.col("_fill")))
         .drop("_fill")
     )

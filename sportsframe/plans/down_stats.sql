@@ -77,8 +77,8 @@ t AS (
            TRY_CAST(regexp_replace(cells[3], '^\s+|\s+$', '', 'g') AS INTEGER) AS rush_fds,
            TRY_CAST(regexp_replace(cells[4], '^\s+|\s+$', '', 'g') AS INTEGER) AS pass_fds,
            TRY_CAST(regexp_replace(cells[5], '^\s+|\s+$', '', 'g') AS INTEGER) AS pen_fds,
-           TRY_CAST(regexp_replace(cells[7], '^\s+|\s+$', '', 'g') AS DOUBLE) AS pct_tde,
-           TRY_CAST(regexp_replace(cells[10], '^\s+|\s+$', '', 'g') AS DOUBLE) AS pct_fde
+           TRY_CAST(regexp_replace(cells[9], '^\s+|\s+$', '', 'g') AS DOUBLE) AS pct_tde,
+           TRY_CAST(regexp_replace(cells[12], '^\s+|\s+$', '', 'g') AS DOUBLE) AS pct_fde
     FROM tables
 ), per_team AS (
     SELECT * FROM vals WHERE team IS NOT NULL

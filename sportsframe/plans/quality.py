@@ -2,8 +2,8 @@
 
 Audits are aggregates first: counts per key or per column are computed with
 map-side combining, and only then joined back to rows where the audit
-returns rows.  A hot key therefore never has to sit in one task as raw rows
-before its count is known; the join back is split by adaptive skew handling.
+returns rows.  The counts are stored first: Spark can split a join partition
+that a hot key makes large only when neither side was just grouped by the key.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sportsframe.operators.clean import any_null
 from sportsframe.operators.encode import one_hot, standardize
+from sportsframe.session import staged
 from sportsframe.sources.tables import read_table
 
 
@@ -23,7 +24,7 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], count_as: str = "n") -> D
     counts = (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_as)).where(F.col(count_as) > 1)
     )
-    return df.join(counts, list(keys), "inner")
+    return df.join(staged(counts, "key_counts"), list(keys), "inner")
 
 
 def incomplete_entities(df: DataFrame, entity: Sequence[str], count_as: str = "rows") -> DataFrame:

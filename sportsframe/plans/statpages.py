@@ -371,8 +371,10 @@ def run_carry_prior_season(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ downs
 
+# Cell of each field: after the team come five numbers of first downs (Tot, Rush, Pass, Pen, Pct),
+# then three each of third and fourth downs (Att, Made, Pct).
 DOWN_FIELDS = [("tot_fds", 2, "int"), ("rush_fds", 3, "int"), ("pass_fds", 4, "int"),
-               ("pen_fds", 5, "int"), ("pct_tde", 7, "double"), ("pct_fde", 10, "double")]
+               ("pen_fds", 5, "int"), ("pct_tde", 9, "double"), ("pct_fde", 12, "double")]
 
 
 def down_stats(pages: DataFrame) -> DataFrame:

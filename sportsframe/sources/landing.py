@@ -1,54 +1,48 @@
 """Landing feeds into stored tables: validation with quarantine, keyed merges, stage checkpoints.
 
-All writes go below folders the caller names (normally under the shared
-``spark.checkpoint.dir``) and always into a fresh numbered folder; nothing
-already written is replaced or removed.  Spark's file commit protocol marks
-a finished write with ``_SUCCESS``; readers only take finished versions, so
-a run that stops midway leaves the previous table intact and a rerun
-converges to the same result.
+Every write appends to a folder the caller names, normally below the shared
+``spark.checkpoint.dir``; nothing already written is replaced or removed.
+Spark's commit protocol moves the files of a write into place when its job has
+finished, so a run that stops midway adds nothing.  What replaces older rows is
+decided on reading: a season by its latest write, a key by its latest row.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sportsframe.functions.teams import canonical_team
 from sportsframe.sources.pages import latest_fetch, page_structure_ok
 
 PLAYER_KEY = ["player_id", "season", "week"]
+# Partition columns of stored stages: the season, and when its rows were written.
+STAGE_PARTS = T.StructType([T.StructField("season_part", T.LongType()), T.StructField("written", T.LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
+# ------------------------------------------------------------------ stages by season
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+def append_seasons(df: DataFrame, path: str, season_col: str = "season") -> None:
+    """Store rows partitioned by season and time of writing."""
+    df.withColumns({"season_part": F.col(season_col).cast("long"), "written": F.lit(time.time_ns())}).write.mode(
+        "append").partitionBy("season_part", "written").parquet(path)
 
 
-def _next_number(spark: SparkSession, path: str, prefix: str) -> int:
-    """One past the highest numbered folder ``<prefix><n>`` below ``path``, finished or not.
-
-    New versions always go to a fresh folder, so nothing already written is
-    ever replaced or removed; a stopped attempt's folder simply stays unused.
-    """
-    nums = [int(n[len(prefix):]) for n in _list_dirs(spark, path)
-            if n.startswith(prefix) and n[len(prefix):].isdigit()]
-    return max(nums, default=0) + 1
+def read_latest_seasons(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every season's rows as last written; seasons that a later write left out stay."""
+    rows = spark.read.schema(T.StructType(schema.fields + STAGE_PARTS.fields)).parquet(path)
+    latest = rows.groupBy(F.col("season_part").alias("_season")).agg(F.max("written").alias("_written"))
+    same = F.col("season_part").eqNullSafe(F.col("_season")) & (F.col("written") == F.col("_written"))
+    return rows.join(F.broadcast(latest), same, "left_semi").select(*schema.names)  # one row per season
 
 
-def _finished(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    names = [n for n in _list_dirs(spark, path) if n.startswith(prefix)]
-    return [n for n in names if _exists(spark, f"{path}/{n}/_SUCCESS")]
+def checkpoint_stage(df: DataFrame, path: str, partition_by: str = "season") -> DataFrame:
+    """Save a stage by season and read it back; a rerun replaces only the seasons in ``df``."""
+    append_seasons(df, path, partition_by)
+    return read_latest_seasons(df.sparkSession, path, df.schema)
 
 
 # ------------------------------------------------------------------ weekly player feed
@@ -69,58 +63,16 @@ def player_row_problem(df: DataFrame) -> Column:
 def land_player_stats(raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Land valid feed rows by season and quarantine invalid ones with a reason.
 
-    Each run writes a new version of the seasons it lands (see
-    ``SeasonVersionedTable``) and a new quarantine folder; a run that stops
-    midway leaves no finished version, so the table never shows a partial
-    season.  Returns the landed table (latest version of every season).
+    Returns the landed table: every season as last landed.  ``written`` tells
+    the runs apart in the quarantine.
     """
-    spark = raw.sparkSession
     checked = raw.withColumn("_problem", player_row_problem(raw))
     valid = checked.where(F.col("_problem").isNull()).drop("_problem").withColumns({
         "team": canonical_team("recent_team"), "opponent": canonical_team("opponent_team"),
     })
     bad = checked.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
-    table = SeasonVersionedTable(spark, table_path)
-    table.write_version(valid)
-    bad.write.parquet(f"{quarantine_path}/q{_next_number(spark, quarantine_path, 'q'):08d}")
-    return table.state()
-
-
-class SeasonVersionedTable:
-    """A stored table kept as versions of its season partitions.
-
-    A write stores its seasons as a new version folder
-    (``v<n>/season_part=<season>``); the table is, per season, the newest
-    finished version (one with a ``_SUCCESS`` marker) that holds it.  A write
-    that stops midway leaves no marker and is invisible, so rerunning it is
-    safe; untouched seasons are never rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, season_col: str = "season"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.season_col = season_col
-
-    def _versions(self) -> list[str]:
-        return _finished(self.spark, self.path, "v")
-
-    def _latest_parts(self) -> dict[str, str]:
-        latest: dict[str, str] = {}
-        for v in self._versions():
-            for part in _list_dirs(self.spark, f"{self.path}/{v}"):
-                if part.startswith("season_part="):
-                    latest[part.split("=", 1)[1]] = f"{self.path}/{v}/{part}"
-        return latest
-
-    def state(self) -> DataFrame | None:
-        parts = self._latest_parts()
-        paths = [parts[k] for k in sorted(parts)]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def write_version(self, merged: DataFrame) -> None:
-        nxt = _next_number(self.spark, self.path, "v")
-        (merged.withColumn("season_part", F.col(self.season_col)).write
-         .partitionBy("season_part").parquet(f"{self.path}/v{nxt:08d}"))
+    bad.withColumn("written", F.lit(time.time_ns())).write.mode("append").parquet(quarantine_path)
+    return checkpoint_stage(valid, table_path)
 
 
 # ------------------------------------------------------------------ keyed merges
@@ -128,27 +80,24 @@ class SeasonVersionedTable:
 class MergedTable:
     """A stored table that merges append to; readers reduce its rows to one per key.
 
-    A merge writes only its own rows, to a fresh folder ``v<n>``, so its cost
-    follows the batch and not the table.  The reduction does not depend on the
-    order of the rows or on repeats, so batches may arrive in any order or
-    twice.  ``compact`` stores the rows that still matter as ``b<n>``, which
-    stands for every folder before it.  One writer at a time.
+    A merge writes only its own rows, so its cost follows the batch and not the
+    table.  The reduction does not depend on the order of the rows or on
+    repeats, so batches may arrive in any order or twice.
     """
 
+    schema: str
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def append(self, rows: DataFrame, prefix: str = "v") -> None:
-        n = max(_next_number(self.spark, self.path, p) for p in "vb")
-        rows.write.parquet(f"{self.path}/{prefix}{n:08d}")
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path)
 
-    def rows(self) -> DataFrame | None:
-        """Every stored row, or null when nothing was merged yet."""
-        names = _finished(self.spark, self.path, "b")[-1:]
-        since = names[0][1:] if names else ""
-        names += [n for n in _finished(self.spark, self.path, "v") if n[1:] > since]
-        return self.spark.read.parquet(*[f"{self.path}/{n}" for n in names]) if names else None
+    def rows(self) -> DataFrame:
+        """Every stored row."""
+        self.append(self.spark.createDataFrame([], self.schema).limit(0))  # readable before the first merge
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 class PlayerWeekTable(MergedTable):
@@ -158,28 +107,26 @@ class PlayerWeekTable(MergedTable):
     with very many corrections is spread over tasks like any other rows.
     """
 
+    schema = ("player_id string, season int, week int, fantasy_points_ppr double, loaded_at timestamp_ntz, "
+              "fingerprint long")
+
     def merge(self, batch: DataFrame) -> None:
         # Null flags go into the fingerprint: the hash skips nulls, so without them two rows
         # that differ only in which column is null would collide.
         fp = F.xxhash64(*[F.col(c) for c in batch.columns],
                         *[F.col(c).isNull() for c in batch.columns])
-        self.append(batch.select(*PLAYER_KEY, "fantasy_points_ppr", "loaded_at",
-                                  fp.alias("fingerprint")))
+        self.append(batch.select(*PLAYER_KEY, "fantasy_points_ppr", "loaded_at", fp.alias("fingerprint")))
 
-    def compact(self) -> None:
-        rows = self.rows()
-        if rows is not None:
-            self.append(rows.dropDuplicates([*PLAYER_KEY, "fingerprint"]), "b")
+    def compacted(self, path: str) -> PlayerWeekTable:
+        """The same table with each distinct row stored once, at a new path."""
+        new = PlayerWeekTable(self.spark, path)
+        new.append(self.rows().dropDuplicates([*PLAYER_KEY, "fingerprint"]))
+        return new
 
     def table(self) -> DataFrame:
         """Latest load per key; ties take the greatest points, nulls last."""
-        rows = self.rows()
-        if rows is None:
-            return self.spark.createDataFrame(
-                [], "player_id string, season int, week int, fantasy_points_ppr double, "
-                    "loaded_at timestamp_ntz, versions long")
         points = F.col("fantasy_points_ppr")
-        best = rows.dropDuplicates([*PLAYER_KEY, "fingerprint"]).groupBy(*PLAYER_KEY).agg(
+        best = self.rows().dropDuplicates([*PLAYER_KEY, "fingerprint"]).groupBy(*PLAYER_KEY).agg(
             F.max(F.struct("loaded_at", points.isNotNull().alias("known"), points)).alias("_b"),
             F.count(F.lit(1)).alias("versions"))
         return best.select(*PLAYER_KEY, "_b.fantasy_points_ppr", "_b.loaded_at", "versions")
@@ -201,57 +148,32 @@ def judged_pages(pages: DataFrame) -> DataFrame:
 class PageTable(MergedTable):
     """The latest fetch of each url, whatever season or kind its fetches name."""
 
+    schema = ("url string, page_id long, kind string, season int, week int, season_type string, "
+              "fetched_at timestamp_ntz, valid boolean")
+
     def merge(self, batch: DataFrame) -> None:
         self.append(judged_pages(batch))
 
-    def compact(self) -> None:
-        if self.rows() is not None:
-            self.append(self.table(), "b")
+    def compacted(self, path: str) -> PageTable:
+        """The same table without replaced fetches, at a new path."""
+        new = PageTable(self.spark, path)
+        new.append(self.table())
+        return new
 
     def table(self) -> DataFrame:
-        rows = self.rows()
-        if rows is None:
-            return self.spark.createDataFrame(
-                [], "url string, page_id long, kind string, season int, week int, "
-                    "season_type string, fetched_at timestamp_ntz, valid boolean")
-        return latest_fetch(rows).select(*PAGE_COLUMNS)
+        return latest_fetch(self.rows()).select(*PAGE_COLUMNS)
 
 
 def land_stat_pages(pages: DataFrame, path: str) -> DataFrame:
-    """Land pages incrementally: only page ids not yet recorded are added to the table.
+    """Land pages incrementally: only pages whose ids the table lacks are added to it.
 
-    ``path`` holds ``processed`` (page ids already consumed, one folder per
-    run), the ``table`` and ``quarantine`` (invalid current pages per kind).
-    A run that stops before it records its ids is simply repeated by the next
-    one, which ends with the same table.
+    ``path`` holds the ``table``, which is also the record of processed pages,
+    and ``quarantine``: after each run, the number of invalid current pages per
+    kind.  A run that stops midway is simply repeated by the next one.
     """
-    spark = pages.sparkSession
-    todo = judged_pages(pages)
-    runs = _finished(spark, f"{path}/processed", "r")
-    if runs:
-        seen = spark.read.parquet(*[f"{path}/processed/{n}" for n in runs])
-        todo = todo.join(seen, "page_id", "left_anti")
-    table = PageTable(spark, f"{path}/table")
-    table.append(todo.select(*PAGE_COLUMNS))
-    n = _next_number(spark, f"{path}/processed", "r")
-    todo.select("page_id").write.parquet(f"{path}/processed/r{n:08d}")
-    n = _next_number(spark, f"{path}/quarantine", "q")
-    (table.table().where(~F.col("valid")).groupBy("kind")
-     .agg(F.count(F.lit(1)).alias("invalid_pages"))
-     .write.parquet(f"{path}/quarantine/q{n:08d}"))
+    table = PageTable(pages.sparkSession, f"{path}/table")
+    table.append(judged_pages(pages).join(table.rows().select("page_id"), "page_id", "left_anti").select(
+        *PAGE_COLUMNS))
+    invalid = table.table().where(~F.col("valid")).groupBy("kind").agg(F.count(F.lit(1)).alias("invalid_pages"))
+    invalid.withColumn("written", F.lit(time.time_ns())).write.mode("append").parquet(f"{path}/quarantine")
     return table.table()
-
-
-# ------------------------------------------------------------------ stage checkpoints
-
-def checkpoint_stage(df: DataFrame, path: str, partition_by: str = "season") -> DataFrame:
-    """Save a stage by ``partition_by`` and read it back with its own schema.
-
-    A rerun writes a new version of just the partitions in ``df``; reading
-    takes each partition's newest finished version, so rewritten partitions
-    replace the old ones and the others stay as they were.  Nothing is deleted.
-    """
-    table = SeasonVersionedTable(df.sparkSession, path, partition_by)
-    table.write_version(df)
-    back = table.state()
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema])

@@ -169,17 +169,31 @@ def cell_named(names: str | Column, cells: str | Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(c, pos))
 
 
+def _inside_div(html: Column) -> Column:
+    """The part of ``html``, which follows a div's start tag, that lies inside this div."""
+    pieces = F.split(html, r"(?i)(?=</?div\b)")
+
+    def step(acc: Column, piece: Column) -> Column:
+        change = F.when(piece.rlike(r"(?i)^</div\b"), -1).when(piece.rlike(r"(?i)^<div\b"), 1).otherwise(0)
+        open_divs = F.when(acc["open"] > 0, acc["open"] + change).otherwise(0)
+        return F.struct(open_divs.alias("open"), (acc["n"] + (open_divs > 0).cast("int")).alias("n"))
+
+    kept = F.aggregate(pieces, F.struct(F.lit(1).alias("open"), F.lit(0).alias("n")), step)
+    return F.array_join(F.slice(pieces, F.lit(1), kept["n"]), "")
+
+
 def extract_div_grid(
     pages: DataFrame, positions: Sequence[str] = ("QB", "RB", "WR", "TE"),
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Player rows of ``divtable-mobile`` grids: six-cell rows whose first cell names a position.
+    """Player rows inside ``divtable-mobile`` grids: six-cell rows whose first cell names a position.
 
     Kept rows are numbered from 1 in page order.  Pages without the grid give no rows.
     """
     grid = F.regexp_extract(F.col("html"), _GRID, 1)
     pos_alt = "|".join(positions)
     base = pages.select("page_id", *carry, grid.alias("_g")).where(F.col("_g") != "")
+    base = base.withColumn("_g", _inside_div(F.col("_g")))
     rows = base.select(
         "page_id", *carry,
         F.posexplode(F.filter(F.split(F.col("_g"), _GRID_ROW), lambda _, i: i > 0)).alias("_i", "_r"),

@@ -27,15 +27,19 @@ def test_land_player_stats_quarantines_invalid(spark, odd):
     bad_team = raw.limit(2).withColumn("recent_team", F.lit("XXX"))
     feed = raw.unionByName(bad_week).unionByName(bad_team)
     out = landing.land_player_stats(feed, f"{base}/t", f"{base}/q")
-    q = spark.read.parquet(f"{base}/q/q00000001")
+    q = spark.read.parquet(f"{base}/q")
     landed = out.count()
     assert landed + q.count() == feed.count()
     reasons = {r.reason for r in q.select("reason").distinct().collect()}
     assert {"week out of range", "unknown team"} <= reasons
     assert out.where(F.col("team").isNull()).count() == 0
-    # A rerun over the same feed leaves the same table.
+    # A rerun over the same feed leaves the same table; one over a single season keeps the others.
     again = landing.land_player_stats(feed, f"{base}/t", f"{base}/q")
     assert again.count() == landed
+    less = feed.where("season = 2020").limit(5)
+    valid = less.where(landing.player_row_problem(less).isNull()).count()
+    part = landing.land_player_stats(less, f"{base}/t", f"{base}/q")
+    assert part.count() == landed - out.where("season = 2020").count() + valid
 
 
 def test_upsert_is_order_free_and_idempotent(spark, odd):
@@ -65,7 +69,7 @@ def test_merge_keeps_null_seasons_and_hot_keys(spark):
     want = [("a", None, 1, 1.0, day, 1), ("b", None, 1, 2.0, day, 1),
             ("hot", 2024, 1, 499.0, day + dt.timedelta(minutes=499), 500)]
     assert sorted((tuple(r) for r in table.table().collect()), key=str) == want
-    table.compact()
+    table = table.compacted(scratch())
     table.merge(spark.createDataFrame([("a", None, 1, 1.0, day), ("a", None, 1, None, day)], schema))
     want[0] = ("a", None, 1, 1.0, day, 2)
     assert sorted((tuple(r) for r in table.table().collect()), key=str) == want
@@ -79,7 +83,7 @@ def test_page_merge_follows_a_url_across_seasons(spark, sf001):
     table.merge(later)
     table.merge(page)
     assert [(r.page_id, r.season) for r in table.table().collect()] == [(-1, 1999)]
-    table.compact()
+    table = table.compacted(scratch())
     assert [(r.page_id, r.season) for r in table.table().collect()] == [(-1, 1999)]
 
 
@@ -171,7 +175,8 @@ def test_pages_render_and_parse_back(spark):
             '<div class="td">(09/08) Out @ Abc</div></div>'
             '<div class="tr"><div class="td">Bob K (K)</div><div class="td">x</div>'
             '<div class="td">a</div><div class="td">b</div><div class="td">c</div>'
-            '<div class="td">d</div></div></div><div class="foot">f</div>')
+            '<div class="td">d</div></div></div><div class="foot">f</div>'
+            '<div class="tr"><div class="td">After Grid (QB)</div>' + '<div class="td">x</div>' * 5 + "</div>")
     feed = ('<script>window.__feed = [\n{"logo": {"href": "/i.png"}, "alt": "Cé \\"Q\\" Doe",'
             ' "position": "WR", "status": "injury-4", "description": "sore knee"},\n'
             '{"logo": {"href": "/j.png"}, "alt": "Dee", "position": "TE", "status": "injury-2",'
