@@ -70,6 +70,22 @@ def one_hot(df: DataFrame, column: str, levels: Sequence[str], prefix: str) -> D
     )
 
 
+def one_hot_own(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One 0/1 column ``<column>_<value>`` per value found in this table, for columns with few values."""
+    for c, levels in fit_sorted_vocabularies(df, columns).items():
+        df = one_hot(df, c, levels, f"{c}_")
+    return df
+
+
+def align_features(
+    train: DataFrame, test: DataFrame, exclude: Sequence[str] = ()
+) -> list[str]:
+    """Numeric feature columns present in both tables, in the test table's order."""
+    numeric = {"double", "float", "int", "bigint", "smallint", "tinyint"}
+    have = {c for c, t in train.dtypes if t in numeric}
+    return [c for c, t in test.dtypes if t in numeric and c in have and c not in exclude]
+
+
 def standardize(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], fit_on: Column | None = None,
     suffix: str = "_z",

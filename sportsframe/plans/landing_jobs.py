@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sportsframe.plans import players
 from sportsframe.session import run_dir
 from sportsframe.sources import landing
+from sportsframe.sources.files import scan_seasons, write_by_season
 from sportsframe.sources.tables import read_table, table_path
 from sportsframe.streaming import feeds
 
@@ -22,6 +23,15 @@ def run_land_player_stats(spark: SparkSession, root: str) -> DataFrame:
                           "position_group", "fantasy_points_ppr", "loaded_at")])
 
 
+def run_scan_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly statistics of the seasons from 2021 to 2024, from a table stored by season."""
+    stats = read_table(spark, root, "player_stats")
+    path = run_dir(spark, "stats_by_season")
+    write_by_season(stats, path)
+    return scan_seasons(spark, path, [2021, 2022, 2023, 2024], schema=stats.schema).select(
+        "player_id", "season", "week", "recent_team", "fantasy_points_ppr", "loaded_at")
+
+
 def run_upsert_player_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into a fresh stored table and read its current rows."""
     table = landing.PlayerWeekTable(spark, run_dir(spark, "player_weeks_table"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sportsframe.operators.encode import fit_sorted_vocabularies, one_hot, standardize
+from sportsframe.operators.encode import align_features, fit_sorted_vocabularies, one_hot, one_hot_own, standardize
 from sportsframe.plans import players, rosters, schedules, statpages
-from sportsframe.session import staged
+from sportsframe.session import run_dir, staged
 from sportsframe.sources.tables import read_table
 
 INJURY_CODES = ["injury_code", "wed", "thu", "fri", "game_status"]
@@ -125,7 +125,9 @@ def training_table(
 
 
 def with_split(table: DataFrame) -> DataFrame:
-    """split = 'test' for the last season present, else 'train'."""
+    """split = 'test' for the last season present, else 'train'; a split that the table has is kept."""
+    if "split" in table.columns:
+        return table
     last = table.agg(F.max("season")).first()[0]
     return table.withColumn(
         "split", F.when(F.col("season") == F.lit(last), "test").otherwise("train"))
@@ -156,8 +158,45 @@ def model_matrix(table: DataFrame, levels: dict[str, list[str]] | None = None) -
                       *[z for z in zs if z not in first], *[o for o in onehots if o not in first])
 
 
+# ------------------------------------------------------------------ tables encoded on their own
+
+LEVEL_COLUMNS = ["team", "opponent", "position_group", "depth"]
+
+
+def level_counts(weeks: DataFrame) -> DataFrame:
+    """Rows of both splits per category level; ``kept`` tells the levels that both have."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
+                       for c in LEVEL_COLUMNS])
+    return weeks.select("split", F.inline(values)).where("level is not null").groupBy("column_name", "level").agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+    ).withColumn("kept", (F.col("train_rows") > 0) & (F.col("test_rows") > 0))
+
+
+def aligned_tables(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with indicators of their own levels, cut to the features that both have.
+
+    Keys and other text columns stay as long as both tables have them; no row is
+    dropped, so one whose level only its own table has is 0 in all its indicators.
+    """
+    train, test = (one_hot_own(t, LEVEL_COLUMNS) for t in (train, test))
+    skip = [*KEY, *LEVEL_COLUMNS]
+    features = align_features(train, test, exclude=skip)
+    return train.select(*KEY, *features), test.select(*KEY, *features)
+
+
 # ------------------------------------------------------------------ jobs
 
+def run_align_features(spark: SparkSession, root: str) -> DataFrame:
+    """Store aligned training and test rows of the weekly statistics, and list every level."""
+    weeks = with_split(staged(players.run_player_weeks(spark, root), "player_weeks"))
+    sides = [weeks.where(F.col("split") == s).drop("split") for s in ("train", "test")]
+    base = run_dir(spark, "aligned_features")
+    for name, side in zip(("train", "test"), aligned_tables(*sides)):
+        side.write.parquet(f"{base}/{name}")
+    return level_counts(weeks)
+
+
 def build_team_context(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "stat_pages")
     return team_context(
@@ -167,10 +206,10 @@ def build_team_context(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_joined_rows(spark: SparkSession, root: str, stats: str = "player_stats") -> DataFrame:
-    """The joined player-weeks of the weekly feed named ``stats``."""
+def build_joined_rows(spark: SparkSession, root: str, stats: DataFrame) -> DataFrame:
+    """The joined player-weeks of a weekly statistics feed."""
     pages = read_table(spark, root, "stat_pages")
-    weeks = players.player_weeks(read_table(spark, root, stats), read_table(spark, root, "depth_charts"))
+    weeks = players.player_weeks(stats, read_table(spark, root, "depth_charts"))
     return joined_rows(
         players.player_history(weeks),
         rosters.player_experience(read_table(spark, root, "rosters")),
@@ -181,7 +220,7 @@ def build_joined_rows(spark: SparkSession, root: str, stats: str = "player_stats
 
 
 def build_training_table(spark: SparkSession, root: str) -> DataFrame:
-    return fill_rows(build_joined_rows(spark, root))
+    return fill_rows(build_joined_rows(spark, root, read_table(spark, root, "player_stats")))
 
 
 def run_team_context(spark: SparkSession, root: str) -> DataFrame:

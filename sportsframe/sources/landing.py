@@ -96,7 +96,7 @@ class MergedTable:
 
     def rows(self) -> DataFrame:
         """Every stored row."""
-        self.append(self.spark.createDataFrame([], self.schema).limit(0))  # readable before the first merge
+        self.append(self.spark.createDataFrame([], self.schema))  # readable before the first merge
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 

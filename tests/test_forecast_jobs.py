@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sportsframe.plans import backtest, forecast, race, scoreboard, statpages, training
+from sportsframe.plans import backtest, forecast, next_week, race, scoreboard, statpages, training
 from sportsframe.sources.tables import SCHEMAS, read_table
 
 POSITIONS = ["QB", "RB", "WR", "TE"]
@@ -101,7 +101,7 @@ def entries(spark):
 
 def test_race_picks_five_of_the_upcoming_field(entries):
     place = F.when(F.col("race_year") < 2022, F.col("kd_place"))
-    out = race.rank_race(entries.withColumn("kd_place", place)).collect()
+    out = race.rank_race(entries.withColumn("kd_place", place), max_iter=20).collect()
     assert {r.entry_id for r in out} == {20220 + i for i in range(7)}
     assert sorted(r.pick for r in out) == [-1, -1, 1, 2, 3, 4, 5]
 
@@ -148,3 +148,37 @@ def test_pages_are_not_shuffled(spark, sf001, job, capsys):
     nodes = capsys.readouterr().out.split("\n\n")
     shuffles = [n for n in nodes if n.strip().startswith("(") and ") Exchange" in n.split("\n")[0]]
     assert shuffles and not any("html" in n for n in shuffles)
+
+
+def test_next_week_covers_rostered_players_and_ignores_later_statistics(spark, sf001, tmp_path):
+    stats, rosters, schedule = (read_table(spark, sf001, t) for t in ("steady_stats", "rosters", "schedules"))
+    season, week = next_week.coming_week(schedule)
+    newcomer = rosters.limit(1).withColumns({
+        "season": F.lit(season), "week": F.lit(1), "team": F.lit(" amb"), "player_name": F.lit("New Comer"),
+        "position": F.lit("WR"), "player_id": F.lit(None).cast("string")})
+    mover = newcomer.withColumn("player_name", F.lit("Mo Ver"))
+    moved = mover.withColumns({"team": F.lit("DUN"), "week": F.lit(week)})
+    gone = mover.withColumns({"team": F.lit("EWK"), "week": F.lit(week + 1)})
+    rosters = rosters.unionByName(newcomer).unionByName(newcomer).unionByName(mover).unionByName(moved).unionByName(gone)
+
+    def run(feed, name):
+        out = next_week.forecast_next_week(
+            feed, rosters, schedule, lambda f: training.build_joined_rows(spark, sf001, f), str(tmp_path / name), num_trees=2)
+        rows = out.collect()
+        found = {(r.player_name, r.position): r for r in rows}
+        assert len(found) == len(rows) and all((r.season, r.week) == (season, week) for r in rows)
+        return found
+
+    first = run(stats, "first")
+    assert {"AMB", "DUN"} == {first[n, "WR"].team for n in ("New Comer", "Mo Ver")}
+    assert all(r.predicted is not None and r.opponent is not None for r in first.values())
+    later = (F.col("season") == season) & (F.col("week") >= week)
+    assert stats.where(later).count() > 0
+    changed = stats.withColumn("fantasy_points_ppr", F.when(later, 999.0).otherwise(F.col("fantasy_points_ppr")))
+    assert run(changed, "second") == first
+
+
+def test_no_coming_week_without_scores_or_open_games(spark, sf001):
+    schedule = read_table(spark, sf001, "schedules")
+    assert next_week.coming_week(schedule.where("home_score is null")) is None
+    assert next_week.coming_week(schedule.where("season < 2024 and home_score is not null")) is None

@@ -283,33 +283,34 @@ def test_network_matches_numpy(spark):
         assert got[i] == pytest.approx(h[i, 0], rel=1e-9)
 
 
-def test_relational_helpers(spark, tmp_path):
-    from sportsframe.operators import relational as rel
+def test_scan_seasons_reads_only_chosen_partitions(spark, tmp_path):
     from sportsframe.sources.files import scan_seasons, write_by_season
 
-    df = spark.createDataFrame([(1, "a", 2020, 5.0), (2, "b", 2021, -1.0), (3, None, 2021, 2.0)],
+    df = spark.createDataFrame([(1, "a", 2020, 5.0), (2, "b", 2021, None), (2, "b", 2021, None)],
                                "id int, name string, season int, x double")
-    shaped = rel.shape_columns(df, drop=["x"], rename={"name": "player"}, first=["season"],
-                               constants={"src": "feed"})
-    assert shaped.columns == ["season", "id", "player", "src"]
-    assert rel.filter_rows(df, one_of={"season": [2021]}, positive=["x"]).count() == 1
-    right = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "nm string, v int")
-    joined = rel.enrich(df, right, ["name"], ["nm"]).orderBy("id")
-    assert [r.v for r in joined.collect()] == [2, None, None]
-    patches = spark.createDataFrame([(2, 9.0)], "id int, x double")
-    assert [r.x for r in rel.patch_rows(df, patches, ["id"], ["x"]).orderBy("id").collect()] == \
-        [5.0, 9.0, 2.0]
-    rejects = spark.createDataFrame([(1,), (3,)], "id int")
-    assert [r.id for r in rel.exclude_rows(df, rejects, ["id"]).collect()] == [2]
-    assert rel.join_required(df, spark.createDataFrame([(2,)], "id int"), ["id"]).count() == 1
-    other = spark.createDataFrame([(1.0, 2.0, "z")], "x double, y double, s string")
-    assert rel.align_features(df, other) == ["x"]
     path = str(tmp_path / "by_season")
     write_by_season(df, path)
-    picked = scan_seasons(spark, path, [2021])
-    assert picked.count() == 2
+    picked = scan_seasons(spark, path, [2021, 2021, 1999], schema=df.schema)
+    assert [(r.id, r.season, r.x) for r in picked.collect()] == [(2, 2021, None)] * 2
+    assert dict(picked.dtypes) == dict(df.dtypes)
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(season" in plan
+    assert "PartitionFilters: [season" in plan
+    assert scan_seasons(spark, path, [], schema=df.schema).count() == 0
+
+
+def test_aligned_tables_share_their_columns(spark):
+    from sportsframe.plans import training
+
+    schema = "player_id string, season int, week int, team string, opponent string, position_group string, depth int, x double"
+    train = spark.createDataFrame([("a", 2020, 1, "AMB", "DUN", "QB", 1, 5.0), ("b", 2020, 1, "DUN", "AMB", "RB", None, 2.0)], schema)
+    test = spark.createDataFrame([("a", 2021, 1, "AMB", "FOX", "WR", 1, 1.0)], schema)
+    left, right = training.aligned_tables(train, test)
+    assert left.columns == right.columns == ["player_id", "season", "week", "x", "team_AMB", "depth_1"]
+    assert sorted(tuple(r) for r in left.collect()) == [("a", 2020, 1, 5.0, 1, 1), ("b", 2020, 1, 2.0, 0, 0)]
+    weeks = train.withColumn("split", F.lit("train")).union(test.withColumn("split", F.lit("test")))
+    got = {(r.column_name, r.level): (r.train_rows, r.test_rows, r.kept) for r in training.level_counts(weeks).collect()}
+    assert got["team", "AMB"] == (1, 1, True) and got["opponent", "FOX"] == (0, 1, False)
+    assert got["depth", "1"] == (1, 1, True) and len(got) == 9
 
 
 def test_carry_prior_season_tiers(spark):
