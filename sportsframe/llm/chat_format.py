@@ -23,7 +23,7 @@ from sportsframe.llm.common import text_or_empty, text_slices
 OPEN, CLOSE, STOP = "[INST]", "[/INST]", "</s>"
 ASSISTANT = "assistant"
 # A control string with the backslashes in front of it; one backslash or more makes it plain text.
-CONTROL = re.compile(r"(\\*)(\[INST\]|\[/INST\]|</s>)")
+CONTROL = re.compile(r"(?<!\\)(\\*)(\[INST\]|\[/INST\]|</s>)")
 
 # A role stands on one line, so a line end in it is written as a backslash and an n.
 _ROLE_ESCAPE = re.compile(r"\\([\\n])")

@@ -26,8 +26,10 @@ SAMPLE_DOCUMENTS = 5_000  # of each language
 EM_ROUNDS = 3
 REMEMBERED_WORDS = 200_000
 OTHER = 1e-7  # probability of a character as a piece of its own, at least
+# Characters such as fractions and raised digits, which count as word characters but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 # Runs of letters; longer ones are scored in parts of 32.
-WORDS = re.compile(r"[^\W\d_]{1,32}")
+WORDS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]{{1,32}}")
 
 
 def find_words(text: str) -> list[str]:
@@ -149,10 +151,13 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     counted = known.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
     table = stage(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     langs = sorted(r.lang for r in table.select("lang").distinct().collect())
-    words = table.groupBy("word").pivot("lang", langs).sum("n").fillna(0) if langs else table
     probs = _smoothed(np.ones((len(_pieces(model_file).texts) + 1, len(langs))))
     if not langs:
         return [], probs
+    # Languages are numbered: names that differ only in case can't both be columns.
+    number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang"))
+    words = table.groupBy("word", number.alias("no")).agg(F.sum("n").alias("n"))
+    words = words.groupBy("word").pivot("no", list(range(1, len(langs) + 1))).sum("n").fillna(0)
     words = stage(words, "language-word-counts")
 
     def expect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

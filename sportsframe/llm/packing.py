@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -28,6 +29,8 @@ SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 20_000
 # The public pre-tokenisation pattern that belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The faster tokenizer gives up on longer runs of white space.
+LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 PIECES = "doc_id long, row_no long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -44,7 +47,7 @@ def _encoder(folder: str) -> Callable[[str], list[int]]:
 
     def encode(text: str) -> list[int]:
         # Both files hold one vocabulary; only the second knows the special tokens.
-        if any(s in text for s in special):
+        if any(s in text for s in special) or LONG_SPACE.search(text):
             return full.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 

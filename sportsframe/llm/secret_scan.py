@@ -100,6 +100,7 @@ def scan_blobs(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id
                  s["start"].alias("start"), s["end"].alias("end"), number[F.col("rule")].alias("kind_no"),
                  kind[F.col("rule")].alias("kind"))).alias("spans"))
              .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("findings")))
+    found = stage(found, "blob-findings")  # Spark can then split the join where very many documents share a text
     none = F.expr("cast(array() as array<struct<start:int,end:int,kind_no:int,kind:string>>)")
     return paths.join(found, "blob", "left").select(
         "doc_id", "blob", F.coalesce("findings", none).alias("findings"))
@@ -114,7 +115,7 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     """
     found = scan_blobs(docs, ledger, rules, id_col, text_col).where(F.size("findings") > 0)
     found = found.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found"))
-    found = found.dropDuplicates(["__blob"])
+    found = stage(found.dropDuplicates(["__blob"]), "redactions")
     text = F.col(text_col)
 
     def cut(acc: Column, s: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sportsframe.llm.common import read_table, text_or_empty, text_slices
+from sportsframe.llm.common import read_table, stage, text_or_empty, text_slices
 
 WINDOW = 20
 GRAM = 5
@@ -284,7 +284,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int =
     rows = docs.select(doc_id, text_or_empty(text_col).alias("text"))
     nameless, rows = rows.where("doc_id is null"), rows.where("doc_id is not null")
     keys = _key_counts(rows, window, gram)
-    totals = keys.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1")
+    # Stored, so that Spark can split the join below where a passage is very common.
+    totals = stage(keys.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1"), "passage-keys")
     known = keys.join(totals, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "total")).alias("k"))
     marked = rows.join(known, "doc_id").select("doc_id", "text", F.col("k.key").alias("keys"),
                                                F.col("k.total").alias("totals"))

@@ -18,6 +18,12 @@ def test_any_text_and_role_survive():
     assert [t[:2] for t in parsed] == turns
 
 
+def test_long_runs_of_backslashes():
+    text = "\\" * 100_000
+    for turn in [("user", text), ("assistant", text + "</s>"), (text + "n", text + "x")]:
+        assert chat_format.parse(chat_format.render(*turn))[0][:2] == turn
+
+
 def test_text_without_control_strings_is_not_changed():
     assert chat_format.render("user", "a \\ b") == "[INST] user\na \\ b [/INST]"
     assert chat_format.render("assistant", "see </s>") == " see \\</s> </s>"

@@ -54,6 +54,14 @@ def test_odd_texts_and_empty_tables(spark):
     assert language_id.predict_languages(none, langs, probs).count() == 0
 
 
+def test_labels_that_differ_in_case_and_number_signs(spark):
+    labelled = docs(spark, ["the cat and the dog", "le chat et le chien"], langs=["en", "EN"])
+    langs, probs = language_id.fit_languages(labelled)
+    assert langs == ["EN", "en"]
+    got = language_id.predict_languages(docs(spark, ["½ ²", "le chien", "the dog"]), langs, probs).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {0: "und", 1: "EN", 2: "en"}
+
+
 def test_rare_language_is_learned_from_a_bounded_sample(spark):
     texts = ["the cat and the dog"] * 3000 + ["le chat et le chien"] * 3
     labelled = docs(spark, texts, langs=["en"] * 3000 + ["fr"] * 3)

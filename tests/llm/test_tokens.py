@@ -44,6 +44,16 @@ def test_sequences_hold_every_token_once(spark, limits):
         assert got.sequence_id.nunique() <= got.length.sum() / 1024 + 2
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(spark, space):
+    text = "a" + space * 1_000_000 + "b"
+    tok = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    ids = np.array([*tok.encode(text, add_special_tokens=False).ids, 0], "<u4")
+    got = packing.token_pieces(docs(spark, [text])).collect()
+    assert sum(p.length for p in got) == len(ids)
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.start:p.start + p.length].tobytes()) for p in got)
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets = packing.best_fit(np.array([6, 5, 4, 3, 2]), (10, 10, 100))
     assert list(bins) == [0, 1, 0, 1, 1] and list(offsets) == [0, 0, 6, 5, 8]
