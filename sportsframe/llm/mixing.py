@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sportsframe.llm.common import part_sums, read_table, running_sums, stage, text_or_empty
 
 SPACES = " \t\n\x0b\f\r"
-PART_ROWS = 20_000
+PART_ROWS = 4_000
 
 
 def count_words(text: Column) -> Column:
