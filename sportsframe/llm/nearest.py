@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sportsframe.llm.common import read_table, stage
 
-TILE_QUERIES = 2_048
+TILE_QUERIES = 8_192
+BLOCK_QUERIES = 2_048
 TILE_VECTORS = 8_192
 BLOCK_VECTORS = 1_024
 
@@ -101,8 +102,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     right = right.select("id", "v", "size", every(n_left).alias("q"), F.col("tile").alias("c"))
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        found = [] if a.empty or b.empty else tile_neighbours(
-            a["id"].to_numpy(), np.stack(a["v"]), b["id"].to_numpy(), np.stack(b["v"]), k)
+        found = []
+        if not b.empty:
+            ids, block = b["id"].to_numpy(), np.stack(b["v"])
+            for at in range(0, len(a), BLOCK_QUERIES):
+                part = a.iloc[at:at + BLOCK_QUERIES]
+                found += tile_neighbours(part["id"].to_numpy(), np.stack(part["v"]), ids, block, k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     keys = ["size", "q", "c"]

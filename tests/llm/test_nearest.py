@@ -10,6 +10,7 @@ SCHEMA = "vec_id long, embedding array<float>, score int"
 def test_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_VECTORS", 300)
     monkeypatch.setattr(nearest, "TILE_QUERIES", 20)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 6)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(900, 16)).astype(np.float32)
     base[300:600] = base[5]  # one very frequent vector: ties
