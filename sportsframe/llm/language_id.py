@@ -26,15 +26,14 @@ SAMPLE_DOCUMENTS = 5_000  # of each language
 EM_ROUNDS = 3
 REMEMBERED_WORDS = 200_000
 OTHER = 1e-7  # probability of a character as a piece of its own, at least
-# Characters such as fractions and raised digits, which count as word characters but are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 # Runs of letters; longer ones are scored in parts of 32.
-WORDS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]{{1,32}}")
+WORDS = re.compile(r"[^\W\d_]{1,32}")
 
 
 def find_words(text: str) -> list[str]:
-    """Lower-case letter runs of a text."""
-    return WORDS.findall(text.lower())
+    """Lower-case letter runs of a text; none if all it has are signs like ½ and ², which the pattern takes too."""
+    words = WORDS.findall(text.lower())
+    return words if any(c.isalpha() for w in words for c in w) else []
 
 
 class Pieces:
