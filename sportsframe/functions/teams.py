@@ -3,7 +3,7 @@
 Feeds spell a team many ways: lower case, padded, an old code of a franchise
 that moved, an alternative short code, a full "City Mascot" name or just the
 city.  All of them resolve through literal ``MapType`` expressions, so the
-lookup is a hash probe inside whole-stage codegen and needs no join or
+lookup searches a short list inside whole-stage codegen and needs no join or
 broadcast at all.  Anything that does not resolve becomes null.
 """
 
