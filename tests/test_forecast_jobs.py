@@ -47,12 +47,34 @@ def test_forecast_without_past_rows_is_empty(matrix):
     assert predicted.count() == 0 and metrics.count() == 0
 
 
-def test_search_keeps_the_lowest_error(matrix):
-    out = forecast.search_pipelines(matrix.where("position_group = 'QB'"), ["a", "b", "c"], "points",
-                                    folds=2, repeats=1, num_trees=3, max_depth=3).collect()
-    assert len(out) == 6
+def test_search_keeps_the_lowest_error_and_goes_on_where_it_stopped(spark, matrix, tmp_path, monkeypatch):
+    fits, stop_after = [], 9
+    fit = forecast.fold_mae
+
+    def counted(*args):
+        if len(fits) == stop_after:
+            raise InterruptedError
+        fits.append(args[3])
+        return fit(*args)
+
+    def search():
+        return forecast.search_pipelines(
+            matrix.where("position_group = 'QB'"), ["a", "b", "c"], "points", str(tmp_path / "scores"), folds=2,
+            repeats=1, num_trees=3, max_depth=3, parallelism=1, save_to=str(tmp_path / "models")).collect()
+
+    monkeypatch.setattr(forecast, "fold_mae", counted)
+    with pytest.raises(InterruptedError):
+        search()
+    # Nine fits were done and the six of the first fold kept.
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == 6
+    stop_after = 15
+    out = search()
+    assert len(fits) == 15 and len(out) == 6
     best = [r for r in out if r.chosen]
     assert len(best) == 1 and best[0].cv_mae == min(r.cv_mae for r in out)
+    assert (tmp_path / "models" / "QB").exists()
+    kept = spark.read.parquet(str(tmp_path / "scores")).toPandas().groupby("candidate")["mae"].mean()
+    assert all(r.cv_mae == pytest.approx(kept[r.candidate]) for r in out)
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +139,40 @@ def test_race_backtest_hides_results(entries):
     assert backtest.race_backtest(entries.where("race_year = 2020")).count() == 0
 
 
+def test_scores_backtest_learns_and_ignores_later_results(spark, games, tmp_path):
+    played = games.where("home_score is not null")
+
+    def run(df, name):
+        out = backtest.scores_backtest(df, str(tmp_path / name), search_every=5, search_from=40, n_iter=2)
+        files = spark.read.parquet(str(tmp_path / name)).collect()
+        return {r.game_day: r for r in out.collect()}, {r.game_id: r for r in files}
+
+    days, forecasts = run(played, "full")
+    # The first of the ten days has nothing to learn from.
+    assert len(days) == 9 and sum(r.n for r in days.values()) == len(forecasts) == 126
+    assert sum(r.n * r.mae for r in days.values()) < 0.8 * sum(r.n * r.baseline_mae for r in days.values())
+    assert sum(r.winners for r in days.values()) > 85
+
+    one = dt.date(2025, 2, 15)
+    mine = [r for r in forecasts.values() if r.game_day == one]
+    earlier = played.where("game_day < '2025-02-15'").toPandas()
+    assert all(r.mean_home_score == pytest.approx(earlier["home_score"].mean()) for r in mine)
+    assert days[one].mae == pytest.approx(np.mean([
+        (abs(r.home_score - r.predicted_home_score) + abs(r.away_score - r.predicted_away_score)) / 2 for r in mine]))
+    assert days[one].winners == sum(
+        (r.home_score - r.away_score) * (r.predicted_home_score - r.predicted_away_score) > 0 for r in mine)
+
+    later = F.col("game_day") >= "2025-02-15"
+    swapped = played.withColumns({"home_score": F.when(later, 7).otherwise(F.col("home_score")),
+                                  "arena": F.when(F.col("game_day") > "2025-02-15", "A").otherwise(F.col("arena"))})
+    _, changed = run(swapped, "changed")
+    for game, r in forecasts.items():
+        if r.game_day <= one:
+            assert changed[game].predicted_home_score == r.predicted_home_score
+            assert changed[game].predicted_away_score == r.predicted_away_score
+    assert backtest.scores_backtest(played.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_points_backtest_ignores_later_seasons(spark, matrix, tmp_path):
     rows = matrix.drop("split").withColumns({
         **{m: F.col("a") * 0 + 1 for m in training.SALARY_MEASURES},
