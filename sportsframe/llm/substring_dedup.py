@@ -194,7 +194,9 @@ def _segments(marked: DataFrame, window: int, gram: int, part_segments: int,
                 known, totals = known[order], totals[order]
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 shared = known[at] == keys
-                parts = (totals[at] // part_segments + 1).astype(np.uint64)
+                # Dealt windows stand alone, and a place has up to window - gram + 1 of them.
+                parts = np.where(totals[at] > part_segments, totals[at] * (window - gram + 1) // part_segments + 1, 1)
+                parts = parts.astype(np.uint64)
                 routes = _mixed(keys.view(np.uint64) + hashes % parts * _PRIME).view(np.int64)
                 cuts = np.flatnonzero((np.diff(routes) != 0) | (np.diff(shared) != 0)) + 1
                 for s, e in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
@@ -275,8 +277,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int =
     kept words joined by one space, per input row.  Null texts have no words.
     Rows with a null id, and rows shorter than the window, stay whole.  An id
     names one text: if rows share it, a place found in one is cut in all.
-    Keys with more than ``part_segments`` places are dealt into parts, and an
-    automaton takes whole keys until it has ``shard_words`` words.
+    Keys with more than ``part_segments`` places are dealt into parts of about
+    that many windows, and an automaton takes whole keys until it has
+    ``shard_words`` words.
     """
     doc_id = F.col(id_col)
     if (id_col, docs.schema[id_col].dataType) != ("doc_id", T.LongType()):
