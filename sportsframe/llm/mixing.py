@@ -9,13 +9,14 @@ All work is done by DataFrame functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sportsframe.llm.common import part_sums, read_table, running_sums, stage, text_or_empty
 
 SPACES = " \t\n\x0b\f\r"
-PART_ROWS = 4_000
 
 
 def count_words(text: Column) -> Column:
@@ -71,7 +72,8 @@ def mix_sources(docs: DataFrame, weight: str, share: float = 1.0, max_epochs: fl
         count_words(text_or_empty(text_col)).alias("size")), "document-sizes")
 
     # The upper half of a key tells its range: ranges are equal, so parts are about equal too.
-    parts = max(1, -(-rows.count() // PART_ROWS))
+    # With as many ranges as rows in a range, neither a range nor a source's list of sums grows large.
+    parts = max(1, math.isqrt(rows.count()))
     upper = F.shiftright("key", 32) + F.lit(1 << 31)
     rows = rows.withColumn("part", F.shiftright(upper * F.lit(parts), 32))
     sums = part_sums(rows, "source_key", "part", ["size"])

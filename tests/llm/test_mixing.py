@@ -43,8 +43,7 @@ def check(rows, got, share=1.5, max_epochs=2):
         assert abs(taken[s] - target[s]) <= 0.5 + 1e-6, s
 
 
-def test_budgets_are_met_exactly(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "PART_ROWS", 40)
+def test_budgets_are_met_exactly(spark):
     random.seed(3)
     names = ["web"] * 6 + ["a", "B", "é", "😀", "", None]
     rows = [(i, random.choice(["", " ", "\t\n"]) + random.choice([" ", "\n ", "\x0b"]).join(
