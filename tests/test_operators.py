@@ -415,3 +415,17 @@ def test_missing_age_takes_the_latest_seasons_mean(spark):
     got = {(r.season, r.player_name): r.age for r in rosters.player_experience(table).collect()}
     assert got == {(2020, "p1"): 31.0, (2020, "p2"): 20.0, (2021, "p1"): 30.0, (2021, "p2"): 33.0,
                    (2021, "p3"): None}
+
+
+def test_fill_next_rank_leaves_the_rows_in_place(spark, capsys):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        df = spark.createDataFrame([(1, "a", 2), (2, "a", None), (3, None, None)], "i int, g string, depth int")
+        out = windows.fill_next_rank(df, "depth", ["g"])
+        out.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {r.i: r.depth for r in out.collect()} == {1: 2, 2: 3, 3: 1}
+    finally:
+        spark.conf.set(key, before)
