@@ -128,6 +128,13 @@ def test_race_picks_five_of_the_upcoming_field(entries):
     assert sorted(r.pick for r in out) == [-1, -1, 1, 2, 3, 4, 5]
 
 
+def test_race_features_of_few_rows_are_one_partition(entries):
+    features = race.race_features(entries.repartition(6, "entry_id"))
+    found = features.select("entry_id", F.spark_partition_id().alias("part")).collect()
+    assert len(found) == 21 and len({r.part for r in found}) == 1
+    assert [r.entry_id for r in found] == sorted(r.entry_id for r in found)
+
+
 def test_race_backtest_hides_results(entries):
     out = {r.race_year: r for r in backtest.race_backtest(entries).collect()}
     assert out.keys() == {2021, 2022}
