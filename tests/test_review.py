@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from sportsframe.plans import bracket, review, units
+from sportsframe.plans import bracket, review, training, units
 from sportsframe.plans.statpages import remark_codes
 
 
@@ -98,3 +98,28 @@ def test_remark_codes_number_first_words_in_page_order(spark):
         "page_id long, row_no int, remark string")
     got = {(r.page_id, r.row_no): r.remark for r in remark_codes(rows).collect()}
     assert got == {(1, 1): 0, (1, 2): 1, (1, 3): 2, (1, 4): 0, (1, 5): 1, (2, 1): 1}
+
+
+def test_team_context_is_broadcast_to_the_history(spark, monkeypatch, capsys):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    monkeypatch.setattr(training, "staged", lambda df, name: df)
+    try:
+        name = "player_name string, position string"
+        history = spark.createDataFrame([("p", 2020, 1, "A B", "QB", "AMB")],
+                                        "player_id string, season int, week int, player_display_name string, "
+                                        "position_group string, team string")
+        context = spark.createDataFrame([(2020, 1, "AMB", *[1] * len(training.CONTEXT_COLUMNS))],
+                                        "season int, week int, team string, "
+                                        + ", ".join(f"{c} int" for c in training.CONTEXT_COLUMNS))
+        out = training.joined_rows(
+            history, spark.createDataFrame([], f"season int, {name}, age double, tenure int"),
+            spark.createDataFrame([], f"season int, week int, {name}, "
+                                  + ", ".join(f"{c} int" for c in training.INJURY_CODES)),
+            spark.createDataFrame([], f"{name}, " + ", ".join(f"{m} double" for m in training.SALARY_MEASURES)), context)
+        out.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert [(r.player_id, r.coach) for r in out.collect()] == [("p", 1)]
+    finally:
+        spark.conf.set(key, before)
