@@ -64,7 +64,9 @@ def land_player_stats(raw: DataFrame, table_path: str, quarantine_path: str) ->
     """Land valid feed rows by season and quarantine invalid ones with a reason.
 
     Returns the landed table: every season as last landed.  ``written`` tells
-    the runs apart in the quarantine.
+    the runs apart in the quarantine.  Rows are gathered by season before they
+    are sorted for the write: a file split of a well compressed feed holds
+    millions of rows of all seasons, too many for one task to sort in memory.
     """
     checked = raw.withColumn("_problem", player_row_problem(raw))
     valid = checked.where(F.col("_problem").isNull()).drop("_problem").withColumns({
@@ -72,7 +74,7 @@ def land_player_stats(raw: DataFrame, table_path: str, quarantine_path: str) ->
     })
     bad = checked.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
     bad.withColumn("written", F.lit(time.time_ns())).write.mode("append").parquet(quarantine_path)
-    return checkpoint_stage(valid, table_path)
+    return checkpoint_stage(valid.hint("rebalance", "season"), table_path)
 
 
 # ------------------------------------------------------------------ keyed merges

@@ -42,6 +42,19 @@ def test_land_player_stats_quarantines_invalid(spark, odd):
     assert part.count() == landed - out.where("season = 2020").count() + valid
 
 
+def test_landing_gathers_rows_by_season(spark):
+    seasons = F.array(*[F.lit(y) for y in (2020, 2021, 2022)])
+    row = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["player_stats"].fields}
+    row |= {"player_id": F.concat(F.lit("p"), F.col("id")), "season": F.element_at(seasons, (F.col("id") % 3 + 1).cast("int")),
+            "week": F.lit(1), "season_type": F.lit("REG"), "recent_team": F.lit("KPT")}
+    feed = spark.range(0, 600, 1, 6).select(*[c.alias(n) for n, c in row.items()])
+    base = scratch()
+    out = landing.land_player_stats(feed, f"{base}/t", f"{base}/q")
+    assert out.count() == 600
+    # Every one of the six input partitions has rows of each season.
+    assert len(spark.read.parquet(f"{base}/t").inputFiles()) == 3
+
+
 def test_upsert_is_order_free_and_idempotent(spark, odd):
     feed = _rows(spark, odd)
     parts = [feed.where(F.pmod(F.xxhash64(*feed.columns), F.lit(3)) == i) for i in range(3)]
